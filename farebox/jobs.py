@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import listings
+from farebox.operators import listings, reports
 from farebox.sources.tables import Snapshot
 
 # The published snapshot was taken at midnight local time on this day.
@@ -102,3 +102,71 @@ def list_coupons(spark: SparkSession, path: str) -> DataFrame:
 
 def generate_seats(spark: SparkSession, path: str) -> DataFrame:
     return listings.generate_seats(_snap(spark, path).buses)
+
+
+def dashboard_stats(spark: SparkSession, path: str) -> DataFrame:
+    return reports.dashboard_stats(_snap(spark, path), SNAPSHOT_DAY)
+
+
+def dashboard_stats_by_company(spark: SparkSession, path: str) -> DataFrame:
+    return reports.dashboard_stats_by_company(_snap(spark, path), SNAPSHOT_DAY)
+
+
+def popular_routes(spark: SparkSession, path: str) -> DataFrame:
+    return reports.popular_routes(_snap(spark, path))
+
+
+def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return reports.monthly_revenue(_snap(spark, path))
+
+
+def company_performance(spark: SparkSession, path: str) -> DataFrame:
+    return reports.company_performance(_snap(spark, path))
+
+
+def route_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return reports.route_monthly_revenue(_snap(spark, path))
+
+
+def trip_load_factors(spark: SparkSession, path: str) -> DataFrame:
+    return reports.trip_load_factors(_snap(spark, path))
+
+
+def company_cancellation_rates(spark: SparkSession, path: str) -> DataFrame:
+    return reports.company_cancellation_rates(_snap(spark, path))
+
+
+def coupon_usage_summary(spark: SparkSession, path: str) -> DataFrame:
+    return reports.coupon_usage_summary(_snap(spark, path))
+
+
+def user_spend_summary(spark: SparkSession, path: str) -> DataFrame:
+    return reports.user_spend_summary(_snap(spark, path))
+
+
+def daily_ledger_totals(spark: SparkSession, path: str) -> DataFrame:
+    return reports.daily_ledger_totals(_snap(spark, path))
+
+
+def wallet_balance_history(spark: SparkSession, path: str) -> DataFrame:
+    return reports.wallet_balance_history(_snap(spark, path))
+
+
+def fare_quantiles_by_route(spark: SparkSession, path: str) -> DataFrame:
+    return reports.fare_quantiles_by_route(_snap(spark, path))
+
+
+def approx_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
+    return reports.approx_daily_active_users(_snap(spark, path).requests)
+
+
+def approx_route_searchers(spark: SparkSession, path: str) -> DataFrame:
+    return reports.approx_route_searchers(_snap(spark, path).requests)
+
+
+def top_search_routes(spark: SparkSession, path: str) -> DataFrame:
+    return reports.top_search_routes(_snap(spark, path).requests, k=20)
+
+
+def hourly_request_load(spark: SparkSession, path: str) -> DataFrame:
+    return reports.hourly_request_load(_snap(spark, path).requests)
