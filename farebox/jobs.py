@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import listings, reports
+from farebox.operators import listings, quality, reports
 from farebox.sources.tables import Snapshot
 
 # The published snapshot was taken at midnight local time on this day.
@@ -170,3 +170,56 @@ def top_search_routes(spark: SparkSession, path: str) -> DataFrame:
 
 def hourly_request_load(spark: SparkSession, path: str) -> DataFrame:
     return reports.hourly_request_load(_snap(spark, path).requests)
+
+
+def audit_checks(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_checks(_snap(spark, path))
+
+
+def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_foreign_keys(_snap(spark, path))
+
+
+def audit_unique_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_unique_keys(_snap(spark, path))
+
+
+def audit_constraints(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_constraints(_snap(spark, path))
+
+
+def audit_contacts(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_contacts(_snap(spark, path).users)
+
+
+def find_duplicate_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return quality.find_duplicate_accounts(_snap(spark, path).users)
+
+
+def reconcile_seats(spark: SparkSession, path: str) -> DataFrame:
+    return quality.reconcile_seats(_snap(spark, path))
+
+
+def reconcile_wallets(spark: SparkSession, path: str) -> DataFrame:
+    return quality.reconcile_wallets(_snap(spark, path))
+
+
+def reconcile_coupons(spark: SparkSession, path: str) -> DataFrame:
+    return quality.reconcile_coupons(_snap(spark, path))
+
+
+def reconcile_user_coupons(spark: SparkSession, path: str) -> DataFrame:
+    return quality.reconcile_user_coupons(_snap(spark, path))
+
+
+def audit_request_log(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_request_log(_snap(spark, path).requests)
+
+
+def audit_inactive_references(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_inactive_references(_snap(spark, path), SNAPSHOT_DAY)
+
+
+def scope_rows(spark: SparkSession, path: str) -> DataFrame:
+    snap = _snap(spark, path)
+    return quality.scope_rows(snap, snap.requests)

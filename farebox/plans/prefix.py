@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 def running_totals(df: DataFrame, key_cols: Sequence[str],
                    order_cols: Sequence[Column | str], bucket: Column,
-                   values: Mapping[str, Column], inclusive: bool = True) -> DataFrame:
-    """Add one running-sum column per entry of ``values``.
-
-    Each output is the sum of its value over the rows of the same key that
-    come earlier in ``order_cols`` order (and the row itself when
-    ``inclusive``). ``bucket`` must be non-decreasing along that order within
-    a key. Sums of no rows are 0 (of the value's type).
+                   values: Mapping[str, Column], inclusive: bool = True,
+                   agg: str = "sum") -> DataFrame:
+    """Add one running-aggregate column per entry of ``values``.
+
+    Each output is the sum (or, with ``agg="max"``, the maximum) of its value
+    over the rows of the same key that come earlier in ``order_cols`` order
+    (and the row itself when ``inclusive``). ``bucket`` must be
+    non-decreasing along that order within a key. Sums of no rows are 0 (of
+    the value's type); maxima of no rows are null. An empty ``key_cols``
+    runs one ordered scan over the whole frame, still split by bucket.
     """
+    fn = {"sum": F.sum, "max": F.max}[agg]
     keys = list(key_cols)
     staged = df.withColumn("_bucket", bucket)
     for name, value in values.items():
@@ -35,22 +39,25 @@ def running_totals(df: DataFrame, key_cols: Sequence[str],
                .rowsBetween(Window.unboundedPreceding, end))
     local = staged
     for name in values:
-        local = local.withColumn(f"_loc_{name}", F.sum(f"_v_{name}").over(w_local))
+        local = local.withColumn(f"_loc_{name}", fn(f"_v_{name}").over(w_local))
 
     totals = staged.groupBy(*keys, "_bucket").agg(
-        *[F.sum(f"_v_{name}").alias(f"_tot_{name}") for name in values])
+        *[fn(f"_v_{name}").alias(f"_tot_{name}") for name in values])
     w_prev = (Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_first())
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
-        *keys, "_bucket",
-        *[F.sum(f"_tot_{name}").over(w_prev).alias(f"_off_{name}") for name in values])
+        *[F.col(k).alias(f"_ok_{k}") for k in keys + ["_bucket"]],
+        *[fn(f"_tot_{name}").over(w_prev).alias(f"_off_{name}") for name in values])
 
-    cond = [local[k].eqNullSafe(offsets[k]) for k in keys + ["_bucket"]]
+    cond = [F.col(k).eqNullSafe(F.col(f"_ok_{k}")) for k in keys + ["_bucket"]]
     joined = local.join(offsets, cond, "left")
-    out_cols = [local[c] for c in df.columns]
-    for name, value in values.items():
-        zero = F.lit(0).cast(local.schema[f"_v_{name}"].dataType)
-        total = (F.coalesce(offsets[f"_off_{name}"], zero)
-                 + F.coalesce(local[f"_loc_{name}"], zero))
+    out_cols = [F.col(c) for c in df.columns]
+    for name in values:
+        off, loc = F.col(f"_off_{name}"), F.col(f"_loc_{name}")
+        if agg == "sum":
+            zero = F.lit(0).cast(local.schema[f"_v_{name}"].dataType)
+            total = F.coalesce(off, zero) + F.coalesce(loc, zero)
+        else:
+            total = F.greatest(off, loc)
         out_cols.append(total.alias(name))
     return joined.select(*out_cols)
