@@ -13,7 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import listings, quality, reports
+from farebox.operators import bookings, listings, quality, reports
+from farebox.session import checkpoint_root, new_work_dir
+from farebox.sources import sinks
+from farebox.sources.schemas import SNAPSHOT_TABLES
 from farebox.sources.tables import Snapshot
 
 # The published snapshot was taken at midnight local time on this day.
@@ -223,3 +226,75 @@ def audit_inactive_references(spark: SparkSession, path: str) -> DataFrame:
 def scope_rows(spark: SparkSession, path: str) -> DataFrame:
     snap = _snap(spark, path)
     return quality.scope_rows(snap, snap.requests)
+
+
+def _publish_batch(spark: SparkSession, snap: Snapshot, name: str,
+                   changed: dict[str, DataFrame], outcomes: DataFrame) -> DataFrame:
+    """Write the new snapshot and the outcomes to a new folder and return
+    the outcomes as written."""
+    folder = new_work_dir(spark, name)
+    tables = {t: changed.get(t, snap[t]) for t in SNAPSHOT_TABLES}
+    sinks.write_snapshot(spark, tables, folder, extra={"_outcomes": outcomes})
+    return spark.read.parquet(f"{folder}/_outcomes")
+
+
+def quote_fares(spark: SparkSession, path: str) -> DataFrame:
+    snap = _snap(spark, path)
+    return bookings.quote_fares(snap, snap.requests)
+
+
+def assign_passengers(spark: SparkSession, path: str) -> DataFrame:
+    return bookings.assign_passengers(_snap(spark, path).requests)
+
+
+def screen_purchases(spark: SparkSession, path: str) -> DataFrame:
+    snap = _snap(spark, path)
+    return bookings.screen_purchases(snap, snap.requests)
+
+
+def validate_coupons(spark: SparkSession, path: str) -> DataFrame:
+    snap = _snap(spark, path)
+    return bookings.validate_coupons(snap, snap.requests)
+
+
+def _purchases(spark: SparkSession, path: str, resell: bool, name: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = bookings.apply_purchases(snap, snap.requests, resell=resell)
+    changed = {"tickets": res.tickets, "ticket_seats": res.ticket_seats,
+               "payments": res.payments, "trips": res.trips, "users": res.users,
+               "coupons": res.coupons, "user_coupons": res.user_coupons}
+    return _publish_batch(spark, snap, name, changed, res.outcomes)
+
+
+def apply_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return _purchases(spark, path, False, "apply_purchases")
+
+
+def apply_purchases_resell(spark: SparkSession, path: str) -> DataFrame:
+    return _purchases(spark, path, True, "apply_purchases_resell")
+
+
+def _cancellations(spark: SparkSession, path: str, cutoff: float | None, name: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = bookings.apply_cancellations(snap, snap.requests, cutoff_hours=cutoff)
+    changed = {"tickets": res.tickets, "payments": res.payments, "trips": res.trips,
+               "users": res.users}
+    return _publish_batch(spark, snap, name, changed, res.outcomes)
+
+
+def apply_cancellations(spark: SparkSession, path: str) -> DataFrame:
+    return _cancellations(spark, path, None, "apply_cancellations")
+
+
+def apply_cancellations_cutoff(spark: SparkSession, path: str) -> DataFrame:
+    return _cancellations(spark, path, 1.0, "apply_cancellations_cutoff")
+
+
+def apply_topups(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = bookings.apply_topups(snap, snap.requests)
+    changed = {"payments": res.payments, "users": res.users}
+    return _publish_batch(spark, snap, "apply_topups", changed, res.outcomes)
