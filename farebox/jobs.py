@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import bookings, listings, quality, reports
+from farebox.operators import bookings, listings, master_data, quality, reports
 from farebox.session import checkpoint_root, new_work_dir
 from farebox.sources import sinks
 from farebox.sources.schemas import SNAPSHOT_TABLES
@@ -298,3 +298,52 @@ def apply_topups(spark: SparkSession, path: str) -> DataFrame:
     res = bookings.apply_topups(snap, snap.requests)
     changed = {"payments": res.payments, "users": res.users}
     return _publish_batch(spark, snap, "apply_topups", changed, res.outcomes)
+
+
+def register_users(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = master_data.register_users(snap, snap.requests)
+    return _publish_batch(spark, snap, "register_users", {"users": res.users}, res.outcomes)
+
+
+def update_profiles(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = master_data.update_profiles(snap, snap.requests)
+    folder = new_work_dir(spark, "update_profiles")
+    tables = {t: (res.users if t == "users" else snap[t]) for t in SNAPSHOT_TABLES}
+    sinks.write_snapshot(spark, tables, folder,
+                         extra={"_outcomes": res.outcomes, "_profiles": res.profiles})
+    return spark.read.parquet(f"{folder}/_profiles")
+
+
+def create_coupons(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = master_data.create_coupons(snap, snap.requests)
+    return _publish_batch(spark, snap, "create_coupons", {"coupons": res.coupons}, res.outcomes)
+
+
+def create_trips(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = master_data.create_trips(snap, snap.requests)
+    return _publish_batch(spark, snap, "create_trips", {"trips": res.trips}, res.outcomes)
+
+
+def resolve_logins(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = master_data.resolve_logins(snap, snap.requests)
+    return _publish_batch(spark, snap, "resolve_logins",
+                          {"users": res.users, "companies": res.companies}, res.outcomes)
+
+
+def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = master_data.cascade_delete(snap)
+    return _publish_batch(spark, snap, "cascade_delete",
+                          {"companies": res.companies, "buses": res.buses, "seats": res.seats},
+                          res.outcomes)

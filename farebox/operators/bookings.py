@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.expressions import departure_ts, is_true, normalize_code
-from farebox.plans.fixpoint import iterate, prior_totals
+from farebox.plans.fixpoint import SPLIT_ROWS, iterate, prior_totals
 from farebox.plans.numbering import dense_number, with_base
 from farebox.sources.requests import dedupe, parse_requests
 from farebox.sources.tables import Snapshot
@@ -291,6 +291,13 @@ def _contributions(state: DataFrame, seats: DataFrame) -> DataFrame:
     return rows
 
 
+# The facts a settlement round needs; everything else stays out of the loop.
+LOOP_COLUMNS = (
+    "seq", "user_id", "trip_id", "coupon_id", "has_code", "seat_count", "final_price",
+    "available_seats", "uses0", "usage_limit", "balance0", "used0", "snap_taken",
+    "coupon_bad_static", "constraint_static", "static_reason")
+
+
 def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None = None,
                      max_rounds: int = 500) -> tuple[DataFrame, int]:
     """Serial-equivalent verdicts of a purchase batch.
@@ -300,14 +307,16 @@ def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None
     Returns the candidate requests with their final ``reason`` and the
     number of rounds.
     """
-    cand = batch.requests.filter(F.col("static_reason").isNull())
+    cand = batch.requests.filter(F.col("static_reason").isNull()).select(*LOOP_COLUMNS)
+    seats = batch.seats.checkpoint(eager=True)
+    split = seats.count() * 6 > SPLIT_ROWS
 
     def step(state: DataFrame) -> DataFrame:
-        probes = _contributions(state, batch.seats)
+        probes = _contributions(state, seats)
         contrib = probes
         if extra_contributions is not None:
             contrib = contrib.unionByName(extra_contributions)
-        before = prior_totals(contrib, probes)
+        before = prior_totals(contrib, probes, split=split)
         per_req = before.groupBy("seq").agg(
             F.sum(F.when(F.col("counter") == "trip", F.col("before"))).alias("sold_before"),
             F.max(F.when(F.col("counter") == "seat", F.col("before") > 0)).alias("taken_before"),

@@ -274,3 +274,105 @@ def screen(folder: str) -> dict[int, str]:
     state = State(folder)
     return {r["seq"]: state.purchase(parse_purchase(r), apply=False)[0]
             for r in distinct_requests(folder, {"purchase"})}
+
+
+EMAIL = re.compile(r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$")
+ID11 = re.compile(r"^[0-9]{11}$")
+
+
+def serial_signups(folder: str) -> dict[int, tuple]:
+    users = load(folder, "users")
+    emails = {u["email"].strip().lower() for u in users if u["email"] is not None}
+    ids = {u["id_number"].strip() for u in users if u["id_number"] is not None}
+    next_id = max(u["user_id"] for u in users) + 1
+    out = {}
+    for r in distinct_requests(folder, {"signup"}):
+        p = payload(r) or {}
+        f = {k: (text(p.get(k)) or "").strip() for k in
+             ("first_name", "last_name", "email", "phone", "password", "id_number")}
+        f["email"] = f["email"].lower()
+        reason = next((f"missing_{k}" for k in f if f[k] == ""), None)
+        if reason is None:
+            if not EMAIL.match(f["email"]):
+                reason = "invalid_email"
+            elif len(f["password"]) < 6:
+                reason = "short_password"
+            elif not ID11.match(f["id_number"]):
+                reason = "bad_id_length"
+            elif f["id_number"].startswith("0"):
+                reason = "id_leading_zero"
+            elif f["email"] in emails:
+                reason = "email_taken"
+            elif f["id_number"] in ids:
+                reason = "id_taken"
+            else:
+                reason = "ok"
+        uid = None
+        if reason == "ok":
+            uid, next_id = next_id, next_id + 1
+            emails.add(f["email"])
+            ids.add(f["id_number"])
+        out[r["seq"]] = (reason, uid)
+    return out
+
+
+TRIP_TIME = re.compile(r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$")
+
+
+def serial_new_trips(folder: str) -> dict[int, tuple]:
+    buses = {b["bus_id"]: b for b in load(folder, "buses")}
+    cities = {c["city_id"] for c in load(folder, "cities")}
+    next_id = max(t["trip_id"] for t in load(folder, "trips")) + 1
+    out = {}
+    for r in distinct_requests(folder, {"new_trip"}):
+        p = payload(r) or {}
+        nums = {k: whole(p.get(k)) for k in ("bus_id", "departure_city_id", "arrival_city_id",
+                                             "duration_minutes")}
+        price = decimal(p.get("price"))
+        texts = {k: text(p.get(k)) for k in ("departure_date", "departure_time", "arrival_time")}
+        day = None
+        if texts["departure_date"] and re.match(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", texts["departure_date"]):
+            try:
+                y, m, d = (int(x) for x in texts["departure_date"].split("-"))
+                day = dt.date(y, m, d)
+            except ValueError:
+                day = None
+        if r["role"] != "FirmAdmin":
+            reason = "not_firm_admin"
+        elif any(v is None for v in nums.values()) or price is None or any(not t for t in texts.values()):
+            reason = "missing_field"
+        elif day is None or not TRIP_TIME.match(texts["departure_time"]) or not TRIP_TIME.match(texts["arrival_time"]):
+            reason = "invalid_format"
+        elif nums["bus_id"] not in buses or buses[nums["bus_id"]]["is_active"] is not True:
+            reason = "bus_not_found"
+        elif nums["departure_city_id"] == nums["arrival_city_id"]:
+            reason = "same_cities"
+        elif (nums["departure_city_id"] not in cities or nums["arrival_city_id"] not in cities
+              or nums["duration_minutes"] <= 0 or cents(price) <= 0):
+            reason = "constraint_violation"
+        else:
+            reason = "ok"
+        if reason == "ok":
+            out[r["seq"]] = (reason, next_id, f"TRP-{r['ts'].year}-{next_id:06d}",
+                             buses[nums["bus_id"]]["total_seats"])
+            next_id += 1
+        else:
+            out[r["seq"]] = (reason, None, None, None)
+    return out
+
+
+def serial_patches(folder: str) -> dict[int, tuple]:
+    users = {u["user_id"]: dict(u) for u in load(folder, "users")}
+    touched = set()
+    for r in distinct_requests(folder, {"profile_patch"}):
+        p = payload(r) or {}
+        if r["user_id"] not in users:
+            continue
+        fields = {k: text(p.get(k)) for k in ("first_name", "last_name", "phone", "address")}
+        fields = {k: v for k, v in fields.items() if v}
+        if not fields:
+            continue
+        users[r["user_id"]].update(fields)
+        touched.add(r["user_id"])
+    return {u: (users[u]["first_name"], users[u]["last_name"], users[u]["phone"],
+                users[u]["address"]) for u in touched}
