@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import bookings, listings, master_data, quality, reports
 from farebox.session import checkpoint_root, new_work_dir
-from farebox.sources import sinks
+from farebox.sources import publish, sinks
+from farebox.sources import requests as requests_source
 from farebox.sources.schemas import SNAPSHOT_TABLES
 from farebox.sources.tables import Snapshot
 
@@ -347,3 +348,33 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     return _publish_batch(spark, snap, "cascade_delete",
                           {"companies": res.companies, "buses": res.buses, "seats": res.seats},
                           res.outcomes)
+
+
+def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    return publish.load_snapshot(spark, path, new_work_dir(spark, "load_snapshot"))
+
+
+def write_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    return publish.write_partitioned_snapshot(spark, _snap(spark, path),
+                                              new_work_dir(spark, "write_snapshot"))
+
+
+def export_json(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    return publish.export_json(spark, _snap(spark, path), new_work_dir(spark, "export_json"))
+
+
+def export_timetable(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    return publish.export_timetable(spark, _snap(spark, path),
+                                    new_work_dir(spark, "export_timetable"))
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    parsed = requests_source.parse_requests(
+        requests_source.dedupe(_snap(spark, path).requests)).checkpoint(eager=True)
+    requests_source.write_requests(parsed, new_work_dir(spark, "read_requests"))
+    return parsed.select("seq", "ts", "kind", "user_id", "role", "valid", "reject_reason")

@@ -376,3 +376,46 @@ def serial_patches(folder: str) -> dict[int, tuple]:
         touched.add(r["user_id"])
     return {u: (users[u]["first_name"], users[u]["last_name"], users[u]["phone"],
                 users[u]["address"]) for u in touched}
+
+
+ID_FIELDS = {"search": ("departure_city_id", "arrival_city_id"), "purchase": ("trip_id",),
+             "cancel": ("ticket_id",), "new_coupon": ("usage_limit",),
+             "new_trip": ("bus_id", "departure_city_id", "arrival_city_id", "duration_minutes")}
+DEC_FIELDS = {"topup": ("amount",), "new_coupon": ("discount_rate",), "new_trip": ("price",)}
+DATE_FIELDS = {"search": ("departure_date",), "new_coupon": ("expiry_date",),
+               "new_trip": ("departure_date",)}
+TIME_FIELDS = {"new_trip": ("departure_time", "arrival_time")}
+TIME = re.compile(r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$")
+
+
+def _real_date(t: str) -> bool:
+    if not re.match(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", t):
+        return False
+    try:
+        dt.date(*(int(x) for x in t.split("-")))
+        return True
+    except ValueError:
+        return False
+
+
+def reject_reason(r: dict):
+    p = payload(r)
+    if p is None:
+        return "bad_json"
+    kind = r["kind"]
+    if kind == "purchase" and p.get("passenger_names") is not None \
+            and not isinstance(p["passenger_names"], list):
+        return "bad_json"
+    bad_number = any(p.get(f) is not None and whole(p[f]) is None for f in ID_FIELDS.get(kind, ()))
+    bad_number |= any(p.get(f) is not None and decimal(p[f]) is None for f in DEC_FIELDS.get(kind, ()))
+    if kind == "purchase" and p.get("seat_ids") is not None:
+        s = p["seat_ids"]
+        bad_number |= not (isinstance(s, list) and all(isinstance(x, int) and not isinstance(x, bool)
+                                                       for x in s))
+    if bad_number:
+        return "bad_number"
+    if any(p.get(f) is not None and not _real_date(text(p[f])) for f in DATE_FIELDS.get(kind, ())):
+        return "bad_date"
+    if any(p.get(f) is not None and not TIME.match(text(p[f])) for f in TIME_FIELDS.get(kind, ())):
+        return "bad_time"
+    return None
