@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import bookings, listings, master_data, quality, reports
+from farebox.operators import bookings, listings, master_data, quality, reports, settlement
 from farebox.session import checkpoint_root, new_work_dir
 from farebox.sources import publish, sinks
 from farebox.sources import requests as requests_source
@@ -378,3 +378,13 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
         requests_source.dedupe(_snap(spark, path).requests)).checkpoint(eager=True)
     requests_source.write_requests(parsed, new_work_dir(spark, "read_requests"))
     return parsed.select("seq", "ts", "kind", "user_id", "role", "valid", "reject_reason")
+
+
+def settle_request_log(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = settlement.settle_request_log(snap, snap.requests)
+    folder = new_work_dir(spark, "settle_request_log")
+    sinks.write_snapshot(spark, res.tables, folder,
+                         extra={"_outcomes": res.outcomes, "_quarantine": res.quarantine})
+    return spark.read.parquet(f"{folder}/_outcomes")

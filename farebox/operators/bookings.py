@@ -9,6 +9,7 @@ nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,13 +41,18 @@ def parsed_kind(requests: DataFrame, kind: str) -> DataFrame:
     return parse_requests(dedupe(requests.filter(F.col("kind") == kind)))
 
 
+def _created(df: DataFrame) -> Column:
+    """The seq that created a row in the current batch; null for snapshot rows."""
+    return F.col("created_seq") if "created_seq" in df.columns else F.lit(None).cast("long")
+
+
 def coupon_lookup(coupons: DataFrame) -> DataFrame:
     """Coupons keyed by normalised code; the lowest id wins a tie."""
     keyed = coupons.withColumn("code", normalize_code("coupon_code"))
     best = keyed.groupBy("code").agg(F.min("coupon_id").alias("coupon_id"))
     return keyed.join(best, ["code", "coupon_id"]).select(
         "code", "coupon_id", "discount_rate", "is_active", "expiry_date",
-        "times_used", "usage_limit")
+        "times_used", "usage_limit", _created(keyed).alias("_coupon_created"))
 
 
 # --------------------------------------------------------------------------
@@ -58,10 +64,23 @@ def price_purchases(purchases: DataFrame, trips: DataFrame, coupons: DataFrame)
     discount. ``purchases`` has trip_id, seat_ids and a normalised ``code``.
     """
     trip_cols = trips.select("trip_id", "price", F.col("status").alias("trip_status"),
-                             "available_seats", F.lit(True).alias("trip_found"))
+                             "available_seats", F.lit(True).alias("trip_found"),
+                             _created(trips).alias("_trip_created"))
     lookup = coupon_lookup(coupons)
-    priced = (purchases.join(trip_cols, "trip_id", "left")
-              .join(lookup, "code", "left"))
+    # Trips and coupons created in the same batch exist only for later requests.
+    t, c = purchases.alias("_p"), trip_cols.alias("_t")
+    priced = (t.join(c, (F.col("_p.trip_id") == F.col("_t.trip_id"))
+                     & (F.col("_t._trip_created").isNull()
+                        | (F.col("_t._trip_created") < F.col("_p.seq"))), "left")
+              .select("_p.*", *[F.col(f"_t.{x}") for x in trip_cols.columns
+                                if x not in ("trip_id", "_trip_created")]))
+    l = lookup.alias("_c")
+    priced = (priced.alias("_q").join(
+        l, (F.col("_q.code") == F.col("_c.code"))
+        & (F.col("_c._coupon_created").isNull() | (F.col("_c._coupon_created") < F.col("_q.seq"))),
+        "left")
+        .select("_q.*", *[F.col(f"_c.{x}") for x in lookup.columns
+                          if x not in ("code", "_coupon_created")]))
     seat_count = _size(F.col("seat_ids"))
     has_code = F.coalesce(F.col("code") != "", F.lit(False))
     rate = F.when(has_code, F.coalesce("discount_rate", F.lit(0).cast("decimal(5,2)"))) \
@@ -180,18 +199,29 @@ def _static_reason() -> Column:
                   F.lit("trip_unavailable")))
 
 
-def prepare_purchases(snap: Snapshot, purchases: DataFrame, resell: bool = False) -> PurchaseBatch:
+def prepare_purchases(snap: Snapshot, purchases: DataFrame, resell: bool = False,
+                      releases: DataFrame | None = None) -> PurchaseBatch:
     """Screen and price every purchase against the snapshot alone.
 
     ``purchases`` comes from :func:`purchase_requests`. With ``resell``,
     seats held only by cancelled or refunded tickets may be sold again.
+    ``releases`` (ticket_id, release_seq) lists snapshot tickets cancelled
+    within the batch: their seats stop counting as held after that seq.
     """
     priced = price_purchases(purchases, snap.trips, snap.coupons)
     static = priced.withColumn("static_reason", _static_reason())
 
     live_ids = snap.tickets.filter(F.col("status").isin(*LIVE)).select("ticket_id")
-    held_live = (snap.ticket_seats.join(live_ids, "ticket_id", "left_semi")
-                 .select("trip_id", "seat_id").distinct()
+    if releases is not None:
+        live_ids = live_ids.join(releases, "ticket_id", "left")
+    else:
+        live_ids = live_ids.withColumn("release_seq", F.lit(None).cast("long"))
+    # A seat stays held until its last live holder is released (never, when
+    # a holder is not released).
+    held_live = (snap.ticket_seats.join(live_ids, "ticket_id")
+                 .groupBy("trip_id", "seat_id")
+                 .agg(F.when(F.count(F.lit(1)) == F.count("release_seq"), F.max("release_seq"))
+                      .alias("held_until"))
                  .withColumn("live_held", F.lit(True)))
     held_any = (snap.ticket_seats.select("trip_id", "seat_id").distinct()
                 .withColumn("any_held", F.lit(True)))
@@ -202,8 +232,10 @@ def prepare_purchases(snap: Snapshot, purchases: DataFrame, resell: bool = False
              .join(held_live, ["trip_id", "seat_id"], "left")
              .join(held_any, ["trip_id", "seat_id"], "left")
              .join(known, "seat_id", "left"))
+    still_held = is_true("live_held") & (F.col("held_until").isNull()
+                                         | (F.col("held_until") > F.col("seq")))
     clash = seats.groupBy("seq").agg(
-        F.max(is_true("live_held")).alias("snap_taken"),
+        F.max(still_held).alias("snap_taken"),
         F.max(is_true("any_held")).alias("any_held"),
         F.min(is_true("known")).alias("all_known"))
     repeated = F.size("seat_ids") != F.size(F.array_distinct("seat_ids"))
@@ -229,7 +261,8 @@ def prepare_purchases(snap: Snapshot, purchases: DataFrame, resell: bool = False
 
 
 def purchase_reason(sold_before: Column, taken_before: Column, uses_before: Column,
-                    used_before: Column, balance_delta: Column) -> Column:
+                    used_before: Column, balance_delta: Column,
+                    held_before: Column | None = None) -> Column:
     """First failing rule of a purchase given the earlier accepted requests.
 
     Arguments are the effects of earlier accepted requests: seats sold on the
@@ -239,7 +272,7 @@ def purchase_reason(sold_before: Column, taken_before: Column, uses_before: Colu
     c = F.col
     avail = c("available_seats") - sold_before
     coupon_over = (c("uses0") + uses_before) >= c("usage_limit")
-    balance = c("balance0") + balance_delta
+    balance = F.coalesce(c("balance0"), F.lit(0)) + balance_delta
     return (F.when(c("static_reason").isNotNull(), c("static_reason"))
             .when(c("seat_count") > avail, F.lit("not_enough_seats"))
             .when(F.coalesce(c("snap_taken"), F.lit(False)) | taken_before, F.lit("seat_taken"))
@@ -248,7 +281,8 @@ def purchase_reason(sold_before: Column, taken_before: Column, uses_before: Colu
             .when(c("has_code") & (is_true("used0") | used_before), F.lit("coupon_used"))
             .when(c("final_price").isNull(), F.lit("constraint_violation"))
             .when(F.coalesce(balance, F.lit(0)) < c("final_price"), F.lit("insufficient_credit"))
-            .when(c("constraint_static"), F.lit("constraint_violation"))
+            .when(c("constraint_static") | (held_before if held_before is not None
+                                            else F.lit(False)), F.lit("constraint_violation"))
             .otherwise(F.lit("ok")))
 
 
@@ -261,7 +295,7 @@ def screen_purchases(snap: Snapshot, requests: DataFrame) -> DataFrame:
     return batch.requests.select("seq", reason.alias("reason"))
 
 
-def _contributions(state: DataFrame, seats: DataFrame) -> DataFrame:
+def _contributions(state: DataFrame, seats: DataFrame, with_any_seat: bool = False) -> DataFrame:
     """One counter row per candidate and counter it touches; the value is
     its effect when currently accepted, else 0. The same rows serve as the
     probes that ask for the totals before them."""
@@ -285,6 +319,10 @@ def _contributions(state: DataFrame, seats: DataFrame) -> DataFrame:
     fam.append(seat_rows.select(F.lit("seat").alias("counter"), F.col("trip_id").alias("k1"),
                                 F.col("seat_id").alias("k2"), "seq",
                                 F.when(ok, 1).otherwise(0).cast(money).alias("v")))
+    if with_any_seat:
+        fam.append(seat_rows.select(F.lit("seat_any").alias("counter"), F.col("trip_id").alias("k1"),
+                                    F.col("seat_id").alias("k2"), "seq",
+                                    F.when(ok, 1).otherwise(0).cast(money).alias("v")))
     rows = fam[0]
     for f in fam[1:]:
         rows = rows.unionByName(f)
@@ -299,42 +337,51 @@ LOOP_COLUMNS = (
 
 
 def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None = None,
-                     max_rounds: int = 500) -> tuple[DataFrame, int]:
+                     max_rounds: int = 500,
+                     dependent: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                     ) -> tuple[DataFrame, int]:
     """Serial-equivalent verdicts of a purchase batch.
 
     ``extra_contributions`` are fixed counter rows from other requests of a
     mixed batch (top-ups and refunds to wallets, seats released on trips).
-    Returns the candidate requests with their final ``reason`` and the
-    number of rounds.
+    ``dependent(state, seats)`` gives further counter rows that depend on
+    which purchases are accepted (cancellations of tickets bought in the
+    same batch); with it, a seat once sold in the batch also counts as
+    "on a seat row" after its ticket is cancelled. Returns the candidate
+    requests with their final ``reason`` and the number of rounds.
     """
     cand = batch.requests.filter(F.col("static_reason").isNull()).select(*LOOP_COLUMNS)
     seats = batch.seats.checkpoint(eager=True)
     split = seats.count() * 6 > SPLIT_ROWS
 
     def step(state: DataFrame) -> DataFrame:
-        probes = _contributions(state, seats)
+        probes = _contributions(state, seats, with_any_seat=dependent is not None)
         contrib = probes
         if extra_contributions is not None:
             contrib = contrib.unionByName(extra_contributions)
+        if dependent is not None:
+            contrib = contrib.unionByName(dependent(state, seats))
         before = prior_totals(contrib, probes, split=split)
         per_req = before.groupBy("seq").agg(
             F.sum(F.when(F.col("counter") == "trip", F.col("before"))).alias("sold_before"),
             F.max(F.when(F.col("counter") == "seat", F.col("before") > 0)).alias("taken_before"),
             F.sum(F.when(F.col("counter") == "coupon", F.col("before"))).alias("uses_before"),
             F.max(F.when(F.col("counter") == "user_coupon", F.col("before") > 0)).alias("used_before"),
-            F.sum(F.when(F.col("counter") == "user", F.col("before"))).alias("balance_delta"))
+            F.sum(F.when(F.col("counter") == "user", F.col("before"))).alias("balance_delta"),
+            F.max(F.when(F.col("counter") == "seat_any", F.col("before") > 0)).alias("held_before"))
         zero = F.lit(0)
         reason = purchase_reason(F.coalesce("sold_before", zero),
                                  F.coalesce("taken_before", F.lit(False)),
                                  F.coalesce("uses_before", zero),
                                  F.coalesce("used_before", F.lit(False)),
-                                 F.coalesce("balance_delta", zero))
+                                 F.coalesce("balance_delta", zero),
+                                 F.coalesce("held_before", F.lit(False)))
         return (state.drop("reason").join(per_req, "seq", "left")
                 .withColumn("reason", reason)
                 .withColumn("prev_ok", F.col("ok"))
                 .withColumn("ok", F.col("reason") == "ok")
                 .drop("sold_before", "taken_before", "uses_before", "used_before",
-                      "balance_delta"))
+                      "balance_delta", "held_before"))
 
     initial = (cand.withColumn("ok", F.lit(True)).withColumn("prev_ok", F.lit(None).cast("boolean"))
                .withColumn("reason", F.lit(None).cast("string")))

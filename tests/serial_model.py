@@ -419,3 +419,138 @@ def reject_reason(r: dict):
     if any(p.get(f) is not None and not TIME.match(text(p[f])) for f in TIME_FIELDS.get(kind, ())):
         return "bad_time"
     return None
+
+
+def serial_settle(folder: str) -> dict[int, tuple]:
+    """All state-changing requests of the log, one at a time in seq order."""
+    state = State(folder)
+    wallet = {u: (v["credit_balance"] or Decimal("0")) for u, v in state.users.items()}
+    state.balance = lambda user_id: wallet.get(user_id, Decimal("0"))
+    users = load(folder, "users")
+    emails = {u["email"].strip().lower() for u in users if u["email"] is not None}
+    ids = {u["id_number"].strip() for u in users if u["id_number"] is not None}
+    known_users = {u["user_id"] for u in users}
+    next_user = max(known_users) + 1
+    buses = {b["bus_id"]: b for b in load(folder, "buses")}
+    cities = {c["city_id"] for c in load(folder, "cities")}
+    next_trip = max(state.trips) + 1
+    next_coupon = max(state.coupons) + 1
+    out = {}
+    kinds = {"purchase", "cancel", "topup", "signup", "profile_patch", "new_coupon", "new_trip"}
+    for r in distinct_requests(folder, kinds):
+        kind, seq = r["kind"], r["seq"]
+        if reject_reason(r) is not None:
+            out[seq] = (kind, "bad_payload", None)
+            continue
+        p = payload(r)
+        if kind == "purchase":
+            before = dict(wallet)
+            reason, tid, final = state.purchase(parse_purchase(r))
+            if reason == "ok":
+                wallet[r["user_id"]] = before.get(r["user_id"], Decimal("0")) - final
+            out[seq] = (kind, reason, tid)
+        elif kind == "cancel":
+            t = state.tickets.get(whole(p.get("ticket_id")))
+            reason, refund = state.cancel(r)
+            if reason == "ok":
+                wallet[r["user_id"]] = wallet.get(r["user_id"], Decimal("0")) + refund
+            del t
+            out[seq] = (kind, reason, None)
+        elif kind == "topup":
+            reason, credited = topup_verdict(r)
+            if reason == "ok":
+                wallet[r["user_id"]] = wallet.get(r["user_id"], Decimal("0")) + credited
+            out[seq] = (kind, reason, None)
+        elif kind == "signup":
+            f = {k: (text(p.get(k)) or "").strip() for k in
+                 ("first_name", "last_name", "email", "phone", "password", "id_number")}
+            f["email"] = f["email"].lower()
+            reason = next((f"missing_{k}" for k in f if f[k] == ""), None)
+            if reason is None:
+                if not EMAIL.match(f["email"]):
+                    reason = "invalid_email"
+                elif len(f["password"]) < 6:
+                    reason = "short_password"
+                elif not ID11.match(f["id_number"]):
+                    reason = "bad_id_length"
+                elif f["id_number"].startswith("0"):
+                    reason = "id_leading_zero"
+                elif f["email"] in emails:
+                    reason = "email_taken"
+                elif f["id_number"] in ids:
+                    reason = "id_taken"
+                else:
+                    reason = "ok"
+            uid = None
+            if reason == "ok":
+                uid, next_user = next_user, next_user + 1
+                emails.add(f["email"])
+                ids.add(f["id_number"])
+                known_users.add(uid)
+                wallet.setdefault(uid, Decimal("0"))
+            out[seq] = (kind, reason, uid)
+        elif kind == "profile_patch":
+            fields = [text(p.get(k)) for k in ("first_name", "last_name", "phone", "address")]
+            if r["user_id"] not in known_users:
+                reason = "user_not_found"
+            elif not any(fields):
+                reason = "no_fields"
+            else:
+                reason = "ok"
+            out[seq] = (kind, reason, None)
+        elif kind == "new_coupon":
+            code = norm_code(p.get("coupon_code"))
+            rate, limit = decimal(p.get("discount_rate")), whole(p.get("usage_limit"))
+            exp_text = text(p.get("expiry_date"))
+            if r["role"] != "SystemAdmin":
+                reason = "not_admin"
+            elif not code or rate is None or rate == 0 or limit is None or limit == 0 or not exp_text:
+                reason = "missing_field"
+            elif not _real_date(exp_text):
+                reason = "invalid_date"
+            elif code in state.by_code:
+                reason = "code_exists"
+            elif not (0 < rate <= 100 and limit > 0):
+                reason = "constraint_violation"
+            else:
+                reason = "ok"
+            cid = None
+            if reason == "ok":
+                cid, next_coupon = next_coupon, next_coupon + 1
+                y, m, d = (int(x) for x in exp_text.split("-"))
+                state.coupons[cid] = {"coupon_id": cid, "discount_rate": cents(rate), "is_active": True,
+                                      "expiry_date": dt.date(y, m, d), "times_used": 0,
+                                      "usage_limit": limit}
+                state.by_code[code] = cid
+            out[seq] = (kind, reason, cid)
+        elif kind == "new_trip":
+            nums = {k: whole(p.get(k)) for k in ("bus_id", "departure_city_id", "arrival_city_id",
+                                                 "duration_minutes")}
+            price = decimal(p.get("price"))
+            texts = {k: text(p.get(k)) for k in ("departure_date", "departure_time", "arrival_time")}
+            if r["role"] != "FirmAdmin":
+                reason = "not_firm_admin"
+            elif any(v is None for v in nums.values()) or price is None or any(not t for t in texts.values()):
+                reason = "missing_field"
+            elif (not _real_date(texts["departure_date"]) or not TRIP_TIME.match(texts["departure_time"])
+                  or not TRIP_TIME.match(texts["arrival_time"])):
+                reason = "invalid_format"
+            elif nums["bus_id"] not in buses or buses[nums["bus_id"]]["is_active"] is not True:
+                reason = "bus_not_found"
+            elif nums["departure_city_id"] == nums["arrival_city_id"]:
+                reason = "same_cities"
+            elif (nums["departure_city_id"] not in cities or nums["arrival_city_id"] not in cities
+                  or nums["duration_minutes"] <= 0 or cents(price) <= 0):
+                reason = "constraint_violation"
+            else:
+                reason = "ok"
+            tid = None
+            if reason == "ok":
+                tid, next_trip = next_trip, next_trip + 1
+                y, m, d = (int(x) for x in texts["departure_date"].split("-"))
+                state.trips[tid] = {"trip_id": tid, "price": cents(price), "status": "Active",
+                                    "available_seats": buses[nums["bus_id"]]["total_seats"],
+                                    "departure_date": dt.date(y, m, d),
+                                    "departure_time": texts["departure_time"] + ":00"}
+            out[seq] = (kind, reason, tid)
+    return out
