@@ -19,6 +19,7 @@ from farebox.sources import publish, sinks
 from farebox.sources import requests as requests_source
 from farebox.sources.schemas import SNAPSHOT_TABLES
 from farebox.sources.tables import Snapshot
+from farebox.streaming import streams
 
 # The published snapshot was taken at midnight local time on this day.
 SNAPSHOT_TIME = dt.datetime(2025, 9, 15, 0, 0, 0)
@@ -388,3 +389,32 @@ def settle_request_log(spark: SparkSession, path: str) -> DataFrame:
     sinks.write_snapshot(spark, res.tables, folder,
                          extra={"_outcomes": res.outcomes, "_quarantine": res.quarantine})
     return spark.read.parquet(f"{folder}/_outcomes")
+
+
+def _stream_job(spark: SparkSession, path: str, name: str, fn) -> DataFrame:
+    checkpoint_root(spark)
+    return fn(spark, path, new_work_dir(spark, name))
+
+
+def stream_balances(spark: SparkSession, path: str) -> DataFrame:
+    return _stream_job(spark, path, "stream_balances", streams.stream_balances)
+
+
+def stream_availability(spark: SparkSession, path: str) -> DataFrame:
+    return _stream_job(spark, path, "stream_availability", streams.stream_availability)
+
+
+def stream_route_demand(spark: SparkSession, path: str) -> DataFrame:
+    return _stream_job(spark, path, "stream_route_demand", streams.stream_route_demand)
+
+
+def stream_topup_totals(spark: SparkSession, path: str) -> DataFrame:
+    return _stream_job(spark, path, "stream_topup_totals", streams.stream_topup_totals)
+
+
+def stream_request_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return _stream_job(spark, path, "stream_request_quarantine", streams.stream_request_quarantine)
+
+
+def stream_bookings(spark: SparkSession, path: str) -> DataFrame:
+    return _stream_job(spark, path, "stream_bookings", streams.stream_bookings)

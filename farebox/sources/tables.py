@@ -25,6 +25,16 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return single if fmt == "parquet" or os.path.exists(single) else os.path.join(root, name)
 
 
+def stream_path(root: str, name: str) -> str:
+    """A path the file stream source accepts for table ``name``: the folder
+    itself, or a one-file glob when the table is a single file."""
+    path = table_path(root, name)
+    if os.path.isfile(path):
+        folder, base = os.path.split(path)
+        return os.path.join(folder, f"[{base[0]}]{base[1:]}")
+    return path
+
+
 def read_table(spark: SparkSession, path: str, name: str,
                fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema, filling absent columns."""

@@ -421,8 +421,10 @@ def reject_reason(r: dict):
     return None
 
 
-def serial_settle(folder: str) -> dict[int, tuple]:
-    """All state-changing requests of the log, one at a time in seq order."""
+def serial_settle(folder: str, kinds: set[str] | None = None,
+                  quarantine: bool = True) -> dict[int, tuple]:
+    """All state-changing requests of the log, one at a time in seq order.
+    Without ``quarantine`` an unreadable payload meets its kind's rules."""
     state = State(folder)
     wallet = {u: (v["credit_balance"] or Decimal("0")) for u, v in state.users.items()}
     state.balance = lambda user_id: wallet.get(user_id, Decimal("0"))
@@ -436,13 +438,14 @@ def serial_settle(folder: str) -> dict[int, tuple]:
     next_trip = max(state.trips) + 1
     next_coupon = max(state.coupons) + 1
     out = {}
-    kinds = {"purchase", "cancel", "topup", "signup", "profile_patch", "new_coupon", "new_trip"}
+    kinds = kinds or {"purchase", "cancel", "topup", "signup", "profile_patch", "new_coupon",
+                      "new_trip"}
     for r in distinct_requests(folder, kinds):
         kind, seq = r["kind"], r["seq"]
-        if reject_reason(r) is not None:
+        if quarantine and reject_reason(r) is not None:
             out[seq] = (kind, "bad_payload", None)
             continue
-        p = payload(r)
+        p = payload(r) or {}
         if kind == "purchase":
             before = dict(wallet)
             reason, tid, final = state.purchase(parse_purchase(r))
