@@ -235,8 +235,9 @@ def _publish_batch(spark: SparkSession, snap: Snapshot, name: str,
     """Write the new snapshot and the outcomes to a new folder and return
     the outcomes as written."""
     folder = new_work_dir(spark, name)
-    tables = {t: changed.get(t, snap[t]) for t in SNAPSHOT_TABLES}
-    sinks.write_snapshot(spark, tables, folder, extra={"_outcomes": outcomes})
+    unchanged = {t: snap.location(t) for t in SNAPSHOT_TABLES if t not in changed}
+    sinks.write_snapshot(spark, changed, folder, extra={"_outcomes": outcomes},
+                         unchanged=unchanged)
     return spark.read.parquet(f"{folder}/_outcomes")
 
 
@@ -314,9 +315,10 @@ def update_profiles(spark: SparkSession, path: str) -> DataFrame:
     snap = _snap(spark, path)
     res = master_data.update_profiles(snap, snap.requests)
     folder = new_work_dir(spark, "update_profiles")
-    tables = {t: (res.users if t == "users" else snap[t]) for t in SNAPSHOT_TABLES}
-    sinks.write_snapshot(spark, tables, folder,
-                         extra={"_outcomes": res.outcomes, "_profiles": res.profiles})
+    unchanged = {t: snap.location(t) for t in SNAPSHOT_TABLES if t != "users"}
+    sinks.write_snapshot(spark, {"users": res.users}, folder,
+                         extra={"_outcomes": res.outcomes, "_profiles": res.profiles},
+                         unchanged=unchanged)
     return spark.read.parquet(f"{folder}/_profiles")
 
 
@@ -386,8 +388,11 @@ def settle_request_log(spark: SparkSession, path: str) -> DataFrame:
     snap = _snap(spark, path)
     res = settlement.settle_request_log(snap, snap.requests)
     folder = new_work_dir(spark, "settle_request_log")
-    sinks.write_snapshot(spark, res.tables, folder,
-                         extra={"_outcomes": res.outcomes, "_quarantine": res.quarantine})
+    static = ("cities", "companies", "buses", "seats")
+    changed = {t: df for t, df in res.tables.items() if t not in static}
+    sinks.write_snapshot(spark, changed, folder,
+                         extra={"_outcomes": res.outcomes, "_quarantine": res.quarantine},
+                         unchanged={t: snap.location(t) for t in static})
     return spark.read.parquet(f"{folder}/_outcomes")
 
 

@@ -216,20 +216,52 @@ MAX_LENGTH = {
 }
 
 
+def _row_rules(table: str) -> list[tuple[str, str, Column, Column]]:
+    """(kind, rule, violated, detail) of every row-level rule of a table."""
+    rules = []
+    for t, rule, cond in _checks():
+        if t == table:
+            rules.append(("check", rule, ~F.coalesce(cond, F.lit(True)), F.lit(None).cast("string")))
+    for c in NOT_NULL.get(table, ()):
+        rules.append(("not_null", c, F.col(c).isNull(), F.lit(None).cast("string")))
+    for c, n in MAX_LENGTH.get(table, {}).items():
+        rules.append(("length", f"{c}<={n}", F.coalesce(F.length(c) > n, F.lit(False)),
+                      F.concat(F.lit("length="), F.length(c).cast("string"))))
+    return rules
+
+
 def audit_constraints(snap: Snapshot) -> DataFrame:
     """Every violation of the declared schema rules, in one table:
     ``kind`` is primary_key, unique, check, foreign_key, not_null or length;
-    ``row_key`` is the offending row's key (or the repeated value)."""
+    ``row_key`` is the offending row's key (or the repeated value).
+
+    Row-level rules of a table are evaluated in a single scan of it (one
+    array of possible violations per row, exploded); keys are grouped once
+    per declared key, foreign keys are one anti join each.
+    """
     tables = {name: snap[name] for name in NOT_NULL if name != "firm_admins"}
     tables["firm_admins"] = firm_admins(snap)
     out = []
+    for table, df in tables.items():
+        rules = _row_rules(table)
+        if not rules:
+            continue
+        key = df.columns[0]
+        found = F.array(*[F.when(violated, F.struct(F.lit(kind).alias("kind"),
+                                                    F.lit(rule).alias("rule"),
+                                                    detail.alias("detail")))
+                          for kind, rule, violated, detail in rules])
+        out.append(df.select(F.col(key).cast("string").alias("row_key"),
+                             F.explode(F.filter(found, lambda v: v.isNotNull())).alias("v"))
+                   .select(F.lit(table).alias("table_name"), "v.kind", "v.rule", "row_key",
+                           "v.detail"))
+    primary = {t: snap[t].columns[0] for t, _ in UNIQUE_KEYS}
     uniq = audit_unique_keys(snap)
-    first_cols = {t: snap[t].columns[0] for t, _ in UNIQUE_KEYS}
+    is_pk = F.col("key_name") == F.element_at(
+        F.create_map(*[x for t, c in primary.items() for x in (F.lit(t), F.lit(c))]),
+        F.col("table_name"))
     out.append(uniq.select(
-        "table_name",
-        F.when(F.col("key_name") == F.create_map(
-            *[x for t, c in first_cols.items() for x in (F.lit(t), F.lit(c))]
-        )[F.col("table_name")], F.lit("primary_key")).otherwise(F.lit("unique")).alias("kind"),
+        "table_name", F.when(is_pk, F.lit("primary_key")).otherwise(F.lit("unique")).alias("kind"),
         F.col("key_name").alias("rule"), F.col("key_value").alias("row_key"),
         F.concat(F.lit("occurrences="), F.col("occurrences").cast("string")).alias("detail")))
     admins = tables["firm_admins"].filter(F.col("email").isNotNull())
@@ -238,29 +270,10 @@ def audit_constraints(snap: Snapshot) -> DataFrame:
                    F.lit("firm_admins").alias("table_name"), F.lit("unique").alias("kind"),
                    F.lit("email").alias("rule"), F.col("email").alias("row_key"),
                    F.concat(F.lit("occurrences="), F.col("n").cast("string")).alias("detail")))
-    out.append(audit_checks(snap).select(
-        "table_name", F.lit("check").alias("kind"), "rule",
-        F.col("row_id").cast("string").alias("row_key"), F.lit(None).cast("string").alias("detail")))
     out.append(audit_foreign_keys(snap).select(
         "table_name", F.lit("foreign_key").alias("kind"), F.col("column_name").alias("rule"),
         F.col("row_id").cast("string").alias("row_key"),
         F.concat(F.lit("missing="), F.col("missing_value").cast("string")).alias("detail")))
-    for table, cols in NOT_NULL.items():
-        df = tables[table]
-        key = df.columns[0]
-        for c in cols:
-            out.append(df.filter(F.col(c).isNull()).select(
-                F.lit(table).alias("table_name"), F.lit("not_null").alias("kind"),
-                F.lit(c).alias("rule"), F.col(key).cast("string").alias("row_key"),
-                F.lit(None).cast("string").alias("detail")))
-    for table, limits in MAX_LENGTH.items():
-        df = tables[table]
-        key = df.columns[0]
-        for c, n in limits.items():
-            out.append(df.filter(F.length(c) > n).select(
-                F.lit(table).alias("table_name"), F.lit("length").alias("kind"),
-                F.lit(f"{c}<={n}").alias("rule"), F.col(key).cast("string").alias("row_key"),
-                F.concat(F.lit("length="), F.length(c).cast("string")).alias("detail")))
     return _union_all(out)
 
 

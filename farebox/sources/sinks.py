@@ -46,14 +46,36 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+MANIFEST = "_manifest"
+
+
 def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str,
-                   extra: Mapping[str, DataFrame] | None = None) -> str:
+                   extra: Mapping[str, DataFrame] | None = None,
+                   unchanged: Mapping[str, str] | None = None) -> str:
     """Write every table of a snapshot (with its declared column order) and
-    any extra results, then publish the folder."""
+    any extra results, then publish the folder.
+
+    ``unchanged`` maps tables that are not rewritten to the location they
+    are read from; the folder's manifest points readers there, so a batch
+    that touches two tables writes two tables.
+    """
     for name, df in tables.items():
         cols = SCHEMAS[name].fieldNames() if name in SCHEMAS else df.columns
         write_table(df.select(*cols), os.path.join(folder, f"{name}.parquet"))
     for name, df in (extra or {}).items():
         write_table(df, os.path.join(folder, name))
+    if unchanged:
+        rows = sorted(unchanged.items())
+        spark.createDataFrame(rows, "table_name string, location string").coalesce(1) \
+            .write.mode("errorifexists").json(os.path.join(folder, MANIFEST))
     publish(spark, folder)
     return folder
+
+
+def read_manifest(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Tables of a snapshot folder that live elsewhere (a handful of rows)."""
+    path = os.path.join(folder, MANIFEST)
+    if not exists(spark, path):
+        return {}
+    rows = spark.read.schema("table_name string, location string").json(path).collect()
+    return {r["table_name"]: r["location"] for r in rows}

@@ -64,17 +64,24 @@ class Snapshot(Mapping[str, DataFrame]):
         self.root = root
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._locations: dict[str, str] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Snapshot":
-        return cls(spark, root=root, fmt=fmt)
+        from farebox.sources.sinks import read_manifest
+        snap = cls(spark, root=root, fmt=fmt)
+        snap._locations = read_manifest(spark, root)
+        return snap
+
+    def location(self, name: str) -> str:
+        """Where table ``name`` of this snapshot is read from."""
+        return self._locations.get(name) or table_path(self.root, name, self.fmt)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None or name not in SCHEMAS:
                 raise KeyError(name)
-            self._frames[name] = read_table(
-                self.spark, table_path(self.root, name, self.fmt), name, self.fmt)
+            self._frames[name] = read_table(self.spark, self.location(name), name, self.fmt)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -94,7 +101,9 @@ class Snapshot(Mapping[str, DataFrame]):
         """A new snapshot sharing every table except those given."""
         merged = {n: self[n] for n in self._frames}
         merged.update(frames)
-        return Snapshot(self.spark, root=self.root, frames=merged, fmt=self.fmt)
+        snap = Snapshot(self.spark, root=self.root, frames=merged, fmt=self.fmt)
+        snap._locations = dict(self._locations)
+        return snap
 
     def tables(self, names: Iterable[str] = SNAPSHOT_TABLES) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
