@@ -209,7 +209,7 @@ def prepare_purchases(snap: Snapshot, purchases: DataFrame, resell: bool = False
     within the batch: their seats stop counting as held after that seq.
     """
     priced = price_purchases(purchases, snap.trips, snap.coupons)
-    static = priced.withColumn("static_reason", _static_reason())
+    static = priced.withColumn("static_reason", _static_reason()).checkpoint(eager=True)
 
     live_ids = snap.tickets.filter(F.col("status").isin(*LIVE)).select("ticket_id")
     if releases is not None:
@@ -257,7 +257,8 @@ def prepare_purchases(snap: Snapshot, purchases: DataFrame, resell: bool = False
                      F.coalesce(coupon_bad, F.lit(True)).alias("coupon_bad_static"),
                      F.coalesce("times_used", F.lit(0)).alias("uses0"))
              .drop("times_used"))
-    return PurchaseBatch(facts, seats.select("seq", "trip_id", "seat_id").distinct())
+    return PurchaseBatch(facts.checkpoint(eager=True),
+                         seats.select("seq", "trip_id", "seat_id").distinct())
 
 
 def purchase_reason(sold_before: Column, taken_before: Column, uses_before: Column,
@@ -295,45 +296,39 @@ def screen_purchases(snap: Snapshot, requests: DataFrame) -> DataFrame:
     return batch.requests.select("seq", reason.alias("reason"))
 
 
-def _contributions(state: DataFrame, seats: DataFrame, with_any_seat: bool = False) -> DataFrame:
+def _contributions(state: DataFrame, with_any_seat: bool = False) -> DataFrame:
     """One counter row per candidate and counter it touches; the value is
-    its effect when currently accepted, else 0. The same rows serve as the
-    probes that ask for the totals before them."""
+    its effect when currently accepted, else 0. Each row is also the probe
+    asking for the totals before it."""
     ok = F.col("ok")
     money = "decimal(20,2)"
-    fam = []
-    fam.append(state.select(F.lit("trip").alias("counter"), F.col("trip_id").alias("k1"),
-                            F.lit(None).cast("long").alias("k2"), "seq",
-                            F.when(ok, F.col("seat_count")).otherwise(0).cast(money).alias("v")))
-    fam.append(state.select(F.lit("user").alias("counter"), F.col("user_id").alias("k1"),
-                            F.lit(None).cast("long").alias("k2"), "seq",
-                            F.when(ok, -F.col("final_price")).otherwise(0).cast(money).alias("v")))
+
+    def rows(df: DataFrame, counter: str, k1: str, k2: str | None, value: Column) -> DataFrame:
+        return df.select(F.lit(counter).alias("counter"), F.col(k1).alias("k1"),
+                         (F.col(k2) if k2 else F.lit(None)).cast("long").alias("k2"), "seq",
+                         F.when(ok, value).otherwise(0).cast(money).alias("v"),
+                         F.lit(True).alias("probe"))
+
     with_coupon = state.filter(F.col("has_code") & F.col("coupon_id").isNotNull())
-    fam.append(with_coupon.select(F.lit("coupon").alias("counter"), F.col("coupon_id").alias("k1"),
-                                  F.lit(None).cast("long").alias("k2"), "seq",
-                                  F.when(ok, 1).otherwise(0).cast(money).alias("v")))
-    fam.append(with_coupon.select(F.lit("user_coupon").alias("counter"), F.col("user_id").alias("k1"),
-                                  F.col("coupon_id").alias("k2"), "seq",
-                                  F.when(ok, 1).otherwise(0).cast(money).alias("v")))
-    seat_rows = seats.join(state.select("seq", "ok"), "seq")
-    fam.append(seat_rows.select(F.lit("seat").alias("counter"), F.col("trip_id").alias("k1"),
-                                F.col("seat_id").alias("k2"), "seq",
-                                F.when(ok, 1).otherwise(0).cast(money).alias("v")))
+    seat_rows = state.select("seq", "trip_id", "ok", F.explode("seat_list").alias("seat_id"))
+    fam = [rows(state, "trip", "trip_id", None, F.col("seat_count")),
+           rows(state, "user", "user_id", None, -F.col("final_price")),
+           rows(with_coupon, "coupon", "coupon_id", None, F.lit(1)),
+           rows(with_coupon, "user_coupon", "user_id", "coupon_id", F.lit(1)),
+           rows(seat_rows, "seat", "trip_id", "seat_id", F.lit(1))]
     if with_any_seat:
-        fam.append(seat_rows.select(F.lit("seat_any").alias("counter"), F.col("trip_id").alias("k1"),
-                                    F.col("seat_id").alias("k2"), "seq",
-                                    F.when(ok, 1).otherwise(0).cast(money).alias("v")))
-    rows = fam[0]
+        fam.append(rows(seat_rows, "seat_any", "trip_id", "seat_id", F.lit(1)))
+    out = fam[0]
     for f in fam[1:]:
-        rows = rows.unionByName(f)
-    return rows
+        out = out.unionByName(f)
+    return out
 
 
 # The facts a settlement round needs; everything else stays out of the loop.
 LOOP_COLUMNS = (
     "seq", "user_id", "trip_id", "coupon_id", "has_code", "seat_count", "final_price",
     "available_seats", "uses0", "usage_limit", "balance0", "used0", "snap_taken",
-    "coupon_bad_static", "constraint_static", "static_reason")
+    "coupon_bad_static", "constraint_static", "static_reason", "seat_list")
 
 
 def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None = None,
@@ -350,18 +345,21 @@ def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None
     "on a seat row" after its ticket is cancelled. Returns the candidate
     requests with their final ``reason`` and the number of rounds.
     """
-    cand = batch.requests.filter(F.col("static_reason").isNull()).select(*LOOP_COLUMNS)
+    cand = (batch.requests.filter(F.col("static_reason").isNull())
+            .withColumn("seat_list", F.array_distinct("seat_ids")).select(*LOOP_COLUMNS))
     seats = batch.seats.checkpoint(eager=True)
     split = seats.count() * 6 > SPLIT_ROWS
 
+    def others(df: DataFrame) -> DataFrame:
+        return df.select("counter", "k1", "k2", "seq", "v", F.lit(False).alias("probe"))
+
     def step(state: DataFrame) -> DataFrame:
-        probes = _contributions(state, seats, with_any_seat=dependent is not None)
-        contrib = probes
+        rows = _contributions(state, with_any_seat=dependent is not None)
         if extra_contributions is not None:
-            contrib = contrib.unionByName(extra_contributions)
+            rows = rows.unionByName(others(extra_contributions))
         if dependent is not None:
-            contrib = contrib.unionByName(dependent(state, seats))
-        before = prior_totals(contrib, probes, split=split)
+            rows = rows.unionByName(others(dependent(state, seats)))
+        before = prior_totals(rows, split=split)
         per_req = before.groupBy("seq").agg(
             F.sum(F.when(F.col("counter") == "trip", F.col("before"))).alias("sold_before"),
             F.max(F.when(F.col("counter") == "seat", F.col("before") > 0)).alias("taken_before"),
