@@ -423,3 +423,12 @@ def stream_request_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_bookings(spark: SparkSession, path: str) -> DataFrame:
     return _stream_job(spark, path, "stream_bookings", streams.stream_bookings)
+
+
+def trip_revenue_breakdown(spark: SparkSession, path: str) -> DataFrame:
+    return reports.trip_revenue_breakdown(_snap(spark, path))
+
+
+def unmet_search_demand(spark: SparkSession, path: str) -> DataFrame:
+    snap = _snap(spark, path)
+    return reports.unmet_search_demand(snap, snap.requests)

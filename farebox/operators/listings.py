@@ -108,7 +108,8 @@ FROM b
 """
 
 
-def _search_requests(requests: DataFrame) -> DataFrame:
+def search_requests(requests: DataFrame) -> DataFrame:
+    """Readable searches for a day no earlier than the request's own day."""
     parsed = parse_requests(dedupe(requests.filter(F.col("kind") == "search")))
     return (parsed
             .filter(F.col("departure_city_id").isNotNull()
@@ -125,7 +126,7 @@ def search_trips(snap: Snapshot, requests: DataFrame) -> DataFrame:
     """Answer every search request with its bookable trips, ranked by the
     requested sort (departure time, price or duration; ascending or
     descending), ties broken by trip id."""
-    searches = _search_requests(requests)
+    searches = search_requests(requests)
     companies = snap.companies.select("company_id", "company_name")
     trips = bookable_trips(snap).join(companies, "company_id").select(
         "trip_id", "trip_code", "company_name", "price", "departure_time",

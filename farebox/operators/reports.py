@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.listings import bookable_trips, search_requests
 from farebox.plans.prefix import running_totals
 from farebox.sources.requests import dedupe, parse_requests
 from farebox.sources.tables import Snapshot
@@ -501,3 +502,75 @@ SELECT hour, kind, CAST(sum(n) AS BIGINT) AS requests, count(user_id) AS account
   coalesce(max(n) FILTER (WHERE user_id IS NOT NULL) / sum(n), 0)::DOUBLE AS top_share
 FROM u GROUP BY 1, 2
 """
+
+
+def trip_revenue_breakdown(snap: Snapshot) -> DataFrame:
+    """Per trip with tickets: the departure's revenue statement. Gross,
+    discounts and net over live tickets; refunds paid over all tickets."""
+    live = F.col("status").isin(*LIVE)
+    zero = F.lit(0).cast("decimal(10,2)")
+
+    def money(c):
+        return F.sum(c).cast("decimal(20,2)")
+
+    return snap.tickets.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        _count_if(live).alias("live_tickets"),
+        F.coalesce(money(F.when(live, F.col("total_price"))), _zero_money()).alias("gross"),
+        F.coalesce(money(F.when(live, F.coalesce("discount_amount", zero))), _zero_money())
+        .alias("discounts"),
+        F.coalesce(money(F.when(live, F.col("final_price"))), _zero_money()).alias("net"),
+        money(F.coalesce("refund_amount", zero)).alias("refunds"))
+
+
+TRIP_REVENUE_BREAKDOWN_SQL = """
+SELECT trip_id, count(*) AS tickets,
+  count(*) FILTER (WHERE status IN ('Active', 'Completed')) AS live_tickets,
+  CAST(coalesce(sum(total_price) FILTER (WHERE status IN ('Active', 'Completed')), 0) AS DECIMAL(20,2)) AS gross,
+  CAST(coalesce(sum(coalesce(discount_amount, 0)) FILTER (WHERE status IN ('Active', 'Completed')), 0) AS DECIMAL(20,2)) AS discounts,
+  CAST(coalesce(sum(final_price) FILTER (WHERE status IN ('Active', 'Completed')), 0) AS DECIMAL(20,2)) AS net,
+  CAST(sum(coalesce(refund_amount, 0)) AS DECIMAL(20,2)) AS refunds
+FROM tickets GROUP BY 1
+"""
+
+
+def unmet_search_demand(snap: Snapshot, requests: DataFrame) -> DataFrame:
+    """Per directed route: searches for a future day, how many found at
+    least one bookable trip, and the unmet rest - where capacity is missing."""
+    searches = search_requests(requests).select(
+        "seq", "departure_city_id", "arrival_city_id", "departure_date")
+    offered = bookable_trips(snap).select(
+        "departure_city_id", "arrival_city_id", "departure_date").distinct()
+    answered = searches.join(offered, ["departure_city_id", "arrival_city_id", "departure_date"],
+                             "left_semi").select("seq", F.lit(1).alias("_hit"))
+    per_route = (searches.join(answered, "seq", "left")
+                 .groupBy("departure_city_id", "arrival_city_id")
+                 .agg(F.count(F.lit(1)).alias("searches"),
+                      F.count("_hit").alias("answered")))
+    return per_route.select("departure_city_id", "arrival_city_id", "searches", "answered",
+                            (F.col("searches") - F.col("answered")).alias("unmet"))
+
+
+UNMET_SEARCH_DEMAND_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, payload FROM requests WHERE kind = 'search'),
+p AS (SELECT seq, ts, CASE WHEN json_valid(payload) THEN payload END AS j FROM r),
+s AS (
+  SELECT seq,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.departure_city_id'), '-?[0-9]+')
+      THEN try_cast(json_extract_string(j, '$.departure_city_id') AS BIGINT) END AS dep,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.arrival_city_id'), '-?[0-9]+')
+      THEN try_cast(json_extract_string(j, '$.arrival_city_id') AS BIGINT) END AS arr,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.departure_date'), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+      THEN try_cast(try_strptime(json_extract_string(j, '$.departure_date'), '%Y-%m-%d') AS DATE) END AS d,
+    CAST(ts AS DATE) AS ts_day
+  FROM p WHERE j IS NOT NULL),
+v AS (SELECT * FROM s WHERE dep IS NOT NULL AND arr IS NOT NULL AND d IS NOT NULL AND d >= ts_day),
+b AS (
+  SELECT DISTINCT t.departure_city_id, t.arrival_city_id, t.departure_date FROM trips t
+  JOIN buses bu ON t.bus_id = bu.bus_id JOIN companies c ON bu.company_id = c.company_id
+  WHERE t.status = 'Active' AND t.available_seats > 0 AND c.is_active)
+SELECT dep AS departure_city_id, arr AS arrival_city_id, count(*) AS searches,
+  count(b.departure_date) AS answered, count(*) - count(b.departure_date) AS unmet
+FROM v LEFT JOIN b ON b.departure_city_id = v.dep AND b.arrival_city_id = v.arr AND b.departure_date = v.d
+GROUP BY 1, 2
+"""

@@ -21,6 +21,8 @@ EXACT = [
     ("wallet_balance_history", reports.WALLET_BALANCE_HISTORY_SQL),
     ("top_search_routes", reports.TOP_SEARCH_ROUTES_SQL),
     ("hourly_request_load", reports.HOURLY_REQUEST_LOAD_SQL),
+    ("trip_revenue_breakdown", reports.TRIP_REVENUE_BREAKDOWN_SQL),
+    ("unmet_search_demand", reports.UNMET_SEARCH_DEMAND_SQL),
 ]
 
 
