@@ -42,3 +42,40 @@ def test_patches_match_serial_model(spark, request, folder):
     expected = serial_model.serial_patches(path)
     got = {r["user_id"]: tuple(r)[1:] for r in jobs.update_profiles(spark, path).collect()}
     assert got == expected
+
+
+def test_generic_cascade_refuses_referenced_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from farebox.sources.tables import Snapshot
+    snap = Snapshot.open(spark, sf001)
+    # Every coupon is asked for: coupons carried by a ticket are refused,
+    # the others go with their assignments.
+    keys = snap.coupons.select(F.col("coupon_id").alias("root"))
+    res = master_data.cascade_delete_rows(snap, "coupons", keys)
+    outcomes = {r["root"]: (r["deleted"], r["user_coupons_removed"]) for r in res.outcomes.collect()}
+    carried = {r[0] for r in snap.tickets.select("coupon_id").distinct().collect() if r[0] is not None}
+    assigned = {}
+    for r in snap.user_coupons.select("coupon_id").collect():
+        assigned[r[0]] = assigned.get(r[0], 0) + 1
+    for cid, (deleted, removed) in outcomes.items():
+        assert deleted == (cid not in carried)
+        assert removed == (assigned.get(cid, 0) if deleted else 0)
+    left = {r[0] for r in res.tables["coupons"].select("coupon_id").collect()}
+    assert left == {c for c in outcomes if c in carried}
+
+
+def test_messages_follow_reasons(spark):
+    from farebox.functions.messages import message
+    df = spark.createDataFrame(
+        [("purchase", "ok", "630.00", "TKT-2025-001000"),
+         ("purchase", "insufficient_credit", "350.00", None),
+         ("cancel", "ok", "630.00", None), ("topup", "ok", "100.00", None),
+         ("topup", "out_of_range", None, None), ("signup", "missing_email", None, None)],
+        "kind string, reason string, amount string, code string")
+    got = [r[0] for r in df.select(message(df.kind, df.reason, df.amount.cast("decimal(10,2)"),
+                                           df.code)).collect()]
+    assert got == ["Ticket purchased! Code: TKT-2025-001000",
+                   "Insufficient credit. Required: 350.00 TL",
+                   "Ticket cancelled. Refund: 630.00 TL", "100.00 TL added successfully.",
+                   "Invalid amount (1-10000 TL).", None]
