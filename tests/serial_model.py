@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -20,7 +21,10 @@ DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 def load(folder: str, name: str) -> list[dict]:
     con = duckdb.connect()
-    cur = con.execute(f"SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    path = os.path.join(folder, f"{name}.parquet")
+    if os.path.isdir(path):
+        path = os.path.join(path, "*.parquet")
+    cur = con.execute(f"SELECT * FROM read_parquet('{path}')")
     cols = [d[0] for d in cur.description]
     return [dict(zip(cols, r)) for r in cur.fetchall()]
 
