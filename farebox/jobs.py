@@ -377,10 +377,9 @@ def export_timetable(spark: SparkSession, path: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     checkpoint_root(spark)
-    parsed = requests_source.parse_requests(
-        requests_source.dedupe(_snap(spark, path).requests)).checkpoint(eager=True)
-    requests_source.write_requests(parsed, new_work_dir(spark, "read_requests"))
-    return parsed.select("seq", "ts", "kind", "user_id", "role", "valid", "reject_reason")
+    parsed = requests_source.parse_requests(requests_source.dedupe(_snap(spark, path).requests))
+    written = requests_source.write_requests(parsed, new_work_dir(spark, "read_requests"))
+    return requests_source.read_back_summary(spark, written)
 
 
 def settle_request_log(spark: SparkSession, path: str) -> DataFrame:

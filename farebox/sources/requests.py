@@ -9,6 +9,7 @@ instead of a failed job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,12 +165,37 @@ def requests_of(parsed: DataFrame, kind: str) -> DataFrame:
 
 
 def write_requests(parsed: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write typed requests partitioned by kind, and the quarantine apart."""
+    """Write typed requests partitioned by kind, and the quarantine apart.
+
+    The parsed log is kept (memory, spilling to disk) while both outputs are
+    written, so payloads are parsed once; a lost block is recomputed from
+    the log.
+    """
     typed_dir = f"{out_dir}/typed"
     quarantine_dir = f"{out_dir}/quarantine"
-    (parsed.filter("valid").drop("payload")
-     .write.mode("errorifexists").partitionBy("kind").parquet(typed_dir))
-    (parsed.filter(~F.col("valid"))
-     .select("seq", "ts", "kind", "user_id", "role", "reject_reason", "payload")
-     .write.mode("errorifexists").parquet(quarantine_dir))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (parsed.filter("valid").drop("payload")
+         .write.mode("errorifexists").partitionBy("kind").parquet(typed_dir))
+        (parsed.filter(~F.col("valid"))
+         .select("seq", "ts", "kind", "user_id", "role", "reject_reason", "payload")
+         .write.mode("errorifexists").parquet(quarantine_dir))
+    finally:
+        parsed.unpersist()
     return {"typed": typed_dir, "quarantine": quarantine_dir}
+
+
+SUMMARY_SCHEMA = ("seq long, ts timestamp_ntz, user_id long, role string, "
+                  "reject_reason string")
+
+
+def read_back_summary(spark, written: dict[str, str]) -> DataFrame:
+    """The validity summary of written requests: typed rows are valid, the
+    quarantine holds the rest with their reasons."""
+    typed = (spark.read.schema(SUMMARY_SCHEMA + ", kind string").parquet(written["typed"])
+             .select("seq", "ts", "kind", "user_id", "role", F.lit(True).alias("valid"),
+                     F.lit(None).cast("string").alias("reject_reason")))
+    rejected = (spark.read.schema(SUMMARY_SCHEMA + ", kind string").parquet(written["quarantine"])
+                .select("seq", "ts", "kind", "user_id", "role", F.lit(False).alias("valid"),
+                        "reject_reason"))
+    return typed.unionByName(rejected)
