@@ -38,7 +38,7 @@ def _size(c: Column) -> Column:
 
 def parsed_kind(requests: DataFrame, kind: str) -> DataFrame:
     """Typed requests of one kind, one row per seq."""
-    return parse_requests(dedupe(requests.filter(F.col("kind") == kind)))
+    return parse_requests(dedupe(requests.filter(F.col("kind") == kind)), kinds=(kind,))
 
 
 def _created(df: DataFrame) -> Column:

@@ -110,7 +110,7 @@ FROM b
 
 def search_requests(requests: DataFrame) -> DataFrame:
     """Readable searches for a day no earlier than the request's own day."""
-    parsed = parse_requests(dedupe(requests.filter(F.col("kind") == "search")))
+    parsed = parse_requests(dedupe(requests.filter(F.col("kind") == "search")), kinds=("search",))
     return (parsed
             .filter(F.col("departure_city_id").isNotNull()
                     & F.col("arrival_city_id").isNotNull()
@@ -332,7 +332,7 @@ LEFT JOIN l ON l.ticket_id = t.ticket_id
 def ticket_details(snap: Snapshot, requests: DataFrame) -> DataFrame:
     """Price breakdown of the ticket each cancel request names, where the
     requester owns it."""
-    cancels = (parse_requests(dedupe(requests.filter(F.col("kind") == "cancel")))
+    cancels = (parse_requests(dedupe(requests.filter(F.col("kind") == "cancel")), kinds=("cancel",))
                .filter(F.col("ticket_id").isNotNull())
                .select("seq", "ticket_id", F.col("user_id").alias("_req_user")))
     trips = snap.trips.select("trip_id", F.col("price").alias("unit_price"),

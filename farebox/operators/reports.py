@@ -406,7 +406,7 @@ def fare_quantiles_by_route(snap: Snapshot, accuracy: int = 10000) -> DataFrame:
 
 
 def _distinct_searches(requests: DataFrame) -> DataFrame:
-    parsed = parse_requests(dedupe(requests.filter(F.col("kind") == "search")))
+    parsed = parse_requests(dedupe(requests.filter(F.col("kind") == "search")), kinds=("search",))
     return parsed.filter(F.col("departure_city_id").isNotNull()
                          & F.col("arrival_city_id").isNotNull())
 

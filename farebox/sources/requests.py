@@ -38,10 +38,18 @@ DATE_FIELDS = {
 TIME_FIELDS = {"new_trip": ("departure_time", "arrival_time")}
 ID_LIST_FIELDS = {"purchase": ("seat_ids",)}
 TEXT_LIST_FIELDS = {"purchase": ("passenger_names",)}
-TEXT_FIELDS = (
-    "sort_by", "sort_order", "coupon_code", "payment_method", "email",
-    "password_hash", "first_name", "last_name", "phone", "password",
-    "id_number", "address")
+TEXT_FIELDS = {
+    "search": ("sort_by", "sort_order"),
+    "purchase": ("coupon_code",),
+    "topup": ("payment_method",),
+    "coupon_check": ("coupon_code",),
+    "login": ("email", "password_hash"),
+    "signup": ("first_name", "last_name", "email", "phone", "password", "id_number"),
+    "profile_patch": ("first_name", "last_name", "phone", "address"),
+    "new_coupon": ("coupon_code",),
+}
+KINDS = ("search", "purchase", "cancel", "topup", "coupon_check", "login", "signup",
+         "profile_patch", "new_coupon", "new_trip")
 
 ID_LIST_PATTERN = r"^\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]$"
 
@@ -84,6 +92,10 @@ def _kind_fields(table: dict[str, tuple[str, ...]]) -> dict[str, list[str]]:
     return out
 
 
+def _only(table: dict[str, tuple[str, ...]], kinds: tuple[str, ...]) -> dict[str, tuple[str, ...]]:
+    return {k: v for k, v in table.items() if k in kinds}
+
+
 def _bad(table: dict[str, tuple[str, ...]], m: Column, kind: Column,
          parser) -> Column:
     """True when a present, non-null field of the row's kind fails to parse."""
@@ -91,16 +103,24 @@ def _bad(table: dict[str, tuple[str, ...]], m: Column, kind: Column,
     for name, kinds in _kind_fields(table).items():
         raw = _field(m, name)
         tests.append(kind.isin(*kinds) & raw.isNotNull() & parser(raw).isNull())
+    if not tests:
+        return F.lit(False)
     return F.greatest(*[F.coalesce(t, F.lit(False)) for t in tests]) if len(tests) > 1 \
         else F.coalesce(tests[0], F.lit(False))
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """Type every request: validity, first reject reason and typed fields.
 
     Expects one row per seq (see :func:`dedupe`). Fields are null when
-    absent, JSON null, or unreadable.
+    absent, JSON null, or unreadable. ``kinds`` limits the checks and typed
+    fields to the kinds the caller reads (a smaller generated program); the
+    other fields are still present, as nulls, and rows of other kinds are
+    judged as having no typed fields.
     """
+    ids, decimals = _only(ID_FIELDS, kinds), _only(DECIMAL_FIELDS, kinds)
+    dates, times = _only(DATE_FIELDS, kinds), _only(TIME_FIELDS, kinds)
+    texts = {n for k in kinds for n in TEXT_FIELDS.get(k, ())}
     m = F.from_json(F.col("payload"), "map<string,string>")
     base = requests.select("seq", "ts", "kind", "user_id", "role", "payload",
                            m.alias("_m"))
@@ -119,10 +139,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     bad_names = F.coalesce(
         (kind == "purchase") & _field(mc, "passenger_names").isNotNull()
         & names_bad(_field(mc, "passenger_names")), F.lit(False))
-    bad_number = (_bad(ID_FIELDS, mc, kind, parse_whole)
-                  | _bad(DECIMAL_FIELDS, mc, kind, parse_decimal) | bad_list)
-    bad_date = _bad(DATE_FIELDS, mc, kind, parse_date)
-    bad_time = _bad(TIME_FIELDS, mc, kind, parse_time)
+    if "purchase" not in kinds:
+        bad_list, bad_names = F.lit(False), F.lit(False)
+    bad_number = (_bad(ids, mc, kind, parse_whole)
+                  | _bad(decimals, mc, kind, parse_decimal) | bad_list)
+    bad_date = _bad(dates, mc, kind, parse_date)
+    bad_time = _bad(times, mc, kind, parse_time)
     reason = (F.when(mc.isNull() | bad_names, F.lit("bad_json"))
               .when(bad_number, F.lit("bad_number"))
               .when(bad_date, F.lit("bad_date"))
@@ -130,24 +152,41 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     typed = [F.col(c) for c in ("seq", "ts", "kind", "user_id", "role", "payload")]
     typed += [(reason.isNull()).alias("valid"), reason.alias("reject_reason")]
+
+    def field(name: str, wanted: dict | set, parser, type_name: str) -> Column:
+        used = name in wanted if isinstance(wanted, set) else \
+            any(name in v for v in wanted.values())
+        if not used:
+            return F.lit(None).cast(type_name).alias(name)
+        return parser(_field(mc, name)).alias(name)
+
     for name in sorted({n for v in ID_FIELDS.values() for n in v}):
-        typed.append(parse_whole(_field(mc, name)).alias(name))
+        typed.append(field(name, ids, parse_whole, "bigint"))
     for name in sorted({n for v in DECIMAL_FIELDS.values() for n in v}):
-        typed.append(parse_decimal(_field(mc, name)).alias(name))
-        typed.append(_field(mc, name).alias(f"{name}_text"))
+        typed.append(field(name, decimals, parse_decimal, "decimal(24,6)"))
+        typed.append(field(f"{name}_text", {f"{name}_text"} if any(name in v for v in decimals.values())
+                           else set(), lambda _: _field(mc, name), "string"))
     for name in sorted({n for v in DATE_FIELDS.values() for n in v}):
-        typed.append(parse_date(_field(mc, name)).alias(name))
-        typed.append(_field(mc, name).alias(f"{name}_text"))
+        typed.append(field(name, dates, parse_date, "date"))
+        typed.append(field(f"{name}_text", {f"{name}_text"} if any(name in v for v in dates.values())
+                           else set(), lambda _: _field(mc, name), "string"))
     for name in sorted({n for v in TIME_FIELDS.values() for n in v}):
-        typed.append(parse_time(_field(mc, name)).alias(name))
-        typed.append(_field(mc, name).alias(f"{name}_text"))
-    seat_text = _field(mc, "seat_ids")
-    typed.append(F.when(seat_text.rlike(ID_LIST_PATTERN),
-                        F.from_json(seat_text, "array<bigint>")).alias("seat_ids"))
-    typed.append(F.from_json(_field(mc, "passenger_names"), "array<string>")
-                 .alias("passenger_names"))
-    for name in TEXT_FIELDS:
-        typed.append(_field(mc, name).alias(name))
+        typed.append(field(name, times, parse_time, "string"))
+        typed.append(field(f"{name}_text", {f"{name}_text"} if any(name in v for v in times.values())
+                           else set(), lambda _: _field(mc, name), "string"))
+    if "purchase" in kinds:
+        seat_text = _field(mc, "seat_ids")
+        typed.append(F.when(seat_text.rlike(ID_LIST_PATTERN),
+                            F.from_json(seat_text, "array<bigint>")).alias("seat_ids"))
+        typed.append(F.from_json(_field(mc, "passenger_names"), "array<string>")
+                     .alias("passenger_names"))
+    else:
+        typed.append(F.lit(None).cast("array<bigint>").alias("seat_ids"))
+        typed.append(F.lit(None).cast("array<string>").alias("passenger_names"))
+    all_texts = sorted({n for v in TEXT_FIELDS.values() for n in v})
+    for name in all_texts:
+        typed.append(_field(mc, name).alias(name) if name in texts
+                     else F.lit(None).cast("string").alias(name))
     typed.append(F.coalesce(F.map_keys(mc), F.array().cast("array<string>"))
                  .alias("present_fields"))
     return base.select(*typed)
