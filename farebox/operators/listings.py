@@ -70,11 +70,13 @@ JOIN cities ac ON t.arrival_city_id = ac.city_id
 
 
 def bookable_trips(snap: Snapshot) -> DataFrame:
-    """Trips a search offers: Active, seats left, carrier active.
+    """Trips a search offers: Active, seats left, carrier active; with the
+    carrier's name.
 
     Bus and city activity are not checked, as in the booking application.
     """
-    active_companies = snap.companies.filter(is_true("is_active")).select("company_id")
+    active_companies = snap.companies.filter(is_true("is_active")).select(
+        "company_id", "company_name")
     buses = snap.buses.select("bus_id", "company_id")
     return (snap.trips
             .filter((F.col("status") == "Active") & (F.col("available_seats") > 0))
@@ -127,8 +129,7 @@ def search_trips(snap: Snapshot, requests: DataFrame) -> DataFrame:
     requested sort (departure time, price or duration; ascending or
     descending), ties broken by trip id."""
     searches = search_requests(requests)
-    companies = snap.companies.select("company_id", "company_name")
-    trips = bookable_trips(snap).join(companies, "company_id").select(
+    trips = bookable_trips(snap).select(
         "trip_id", "trip_code", "company_name", "price", "departure_time",
         "duration_minutes", "available_seats", "departure_city_id",
         "arrival_city_id", "departure_date")
@@ -147,7 +148,10 @@ def search_trips(snap: Snapshot, requests: DataFrame) -> DataFrame:
         F.when(by_time & desc, F.col("departure_time")).desc_nulls_last(),
         F.col("trip_id").asc(),
     ]
-    w = Window.partitionBy("seq").orderBy(*keys)
+    # A search names one route and day, so partitioning by them as well as
+    # by seq keeps the join's partitioning and needs no second shuffle.
+    w = Window.partitionBy("departure_city_id", "arrival_city_id", "departure_date",
+                           "seq").orderBy(*keys)
     return matched.select(
         "seq", F.row_number().over(w).alias("rank"), "trip_id", "trip_code",
         "company_name", "price", "departure_time", "duration_minutes",
