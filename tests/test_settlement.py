@@ -4,7 +4,7 @@ from farebox import jobs
 from tests import serial_model
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("folder", ["sf001", "odd", "sf01"])
 def test_settle_matches_serial_model(spark, request, folder):
     path = request.getfixturevalue(folder)
     expected = serial_model.serial_settle(path)
