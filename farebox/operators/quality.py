@@ -111,18 +111,24 @@ FOREIGN_KEYS = (
 
 
 def audit_foreign_keys(snap: Snapshot) -> DataFrame:
-    """Child rows whose non-null foreign key names a missing parent."""
-    frames = []
+    """Child rows whose non-null foreign key names a missing parent.
+
+    Every reference of every table is checked in one anti join: the
+    references are unioned as (parent table, value) rows and matched against
+    the union of all parent keys.
+    """
+    refs, parents = [], {}
     for child, column, parent, key in FOREIGN_KEYS:
         df = snap[child]
-        row_key = df.columns[0]
-        parents = snap[parent].select(F.col(key).alias(column)).distinct()
-        orphans = (df.filter(F.col(column).isNotNull()).select(row_key, column)
-                   .join(parents, column, "left_anti"))
-        frames.append(orphans.select(
+        refs.append(df.filter(F.col(column).isNotNull()).select(
             F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(row_key).alias("row_id"), F.col(column).alias("missing_value")))
-    return _union_all(frames)
+            F.col(df.columns[0]).alias("row_id"), F.col(column).alias("missing_value"),
+            F.lit(parent).alias("_parent")))
+        parents[parent] = key
+    keys = _union_all([snap[p].select(F.lit(p).alias("_parent"), F.col(k).alias("missing_value"))
+                       for p, k in parents.items()]).distinct()
+    return (_union_all(refs).join(keys, ["_parent", "missing_value"], "left_anti")
+            .select("table_name", "column_name", "row_id", "missing_value"))
 
 
 AUDIT_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
@@ -152,19 +158,27 @@ UNIQUE_KEYS = (
 
 
 def audit_unique_keys(snap: Snapshot) -> DataFrame:
-    """Values repeated where a primary or unique key is declared."""
-    frames = []
-    for table, cols in UNIQUE_KEYS:
-        df = snap[table].select(*cols)
-        for c in cols:
-            df = df.filter(F.col(c).isNotNull())
-        value = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
-        frames.append(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
-                      .filter(F.col("occurrences") > 1)
-                      .select(F.lit(table).alias("table_name"),
-                              F.lit(",".join(cols)).alias("key_name"),
-                              value.alias("key_value"), "occurrences"))
-    return _union_all(frames)
+    """Values repeated where a primary or unique key is declared.
+
+    Each row contributes one (key, value) pair per declared key of its
+    table; all pairs of all tables are counted in a single aggregation.
+    """
+    pairs = []
+    for table in dict.fromkeys(t for t, _ in UNIQUE_KEYS):
+        keys = [cols for t, cols in UNIQUE_KEYS if t == table]
+        entries = []
+        for cols in keys:
+            complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+            value = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
+            entries.append(F.when(complete, F.struct(F.lit(",".join(cols)).alias("key_name"),
+                                                      value.alias("key_value"))))
+        pairs.append(snap[table].select(
+            F.lit(table).alias("table_name"),
+            F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("k"))
+            .select("table_name", "k.key_name", "k.key_value"))
+    return (_union_all(pairs).groupBy("table_name", "key_name", "key_value")
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .filter(F.col("occurrences") > 1))
 
 
 AUDIT_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
