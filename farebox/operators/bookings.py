@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.expressions import departure_ts, is_true, normalize_code
-from farebox.plans.fixpoint import SPLIT_ROWS, iterate, prior_totals
+from farebox.plans.fixpoint import SPLIT_ROWS, NotConverged, iterate, prior_totals
 from farebox.plans.numbering import dense_number, with_base
 from farebox.sources.requests import dedupe, parse_requests
 from farebox.sources.tables import Snapshot
@@ -332,7 +332,7 @@ LOOP_COLUMNS = (
 
 
 def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None = None,
-                     max_rounds: int = 500,
+                     max_rounds: int = 40,
                      dependent: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
                      ) -> tuple[DataFrame, int]:
     """Serial-equivalent verdicts of a purchase batch.
@@ -344,21 +344,44 @@ def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None
     same batch); with it, a seat once sold in the batch also counts as
     "on a seat row" after its ticket is cancelled. Returns the candidate
     requests with their final ``reason`` and the number of rounds.
+
+    A batch that does not settle within ``max_rounds`` is split at its
+    median seq: the first half is settled on its own, then the second half
+    against the first half's final verdicts. Chains of flipping verdicts are
+    halved each time, so the answer is always the converged one.
     """
     cand = (batch.requests.filter(F.col("static_reason").isNull())
             .withColumn("seat_list", F.array_distinct("seat_ids")).select(*LOOP_COLUMNS))
     seats = batch.seats.checkpoint(eager=True)
     split = seats.count() * 6 > SPLIT_ROWS
+    initial = (cand.withColumn("ok", F.lit(True)).withColumn("prev_ok", F.lit(None).cast("boolean"))
+               .withColumn("reason", F.lit(None).cast("string"))).checkpoint(eager=True)
+    return _settle_range(initial, None, seats, split, extra_contributions, dependent, max_rounds)
+
+
+def _settle_range(initial: DataFrame, settled: DataFrame | None, seats: DataFrame, split: bool,
+                  extra_contributions: DataFrame | None,
+                  dependent: Callable[[DataFrame, DataFrame], DataFrame] | None,
+                  max_rounds: int) -> tuple[DataFrame, int]:
+    """Settle the requests of ``initial`` given the final verdicts of the
+    earlier requests in ``settled``."""
+    with_any = dependent is not None
 
     def others(df: DataFrame) -> DataFrame:
         return df.select("counter", "k1", "k2", "seq", "v", F.lit(False).alias("probe"))
 
+    fixed = extra_contributions
+    if settled is not None:
+        earlier = others(_contributions(settled.filter("ok"), with_any_seat=with_any))
+        fixed = earlier if fixed is None else others(fixed).unionByName(earlier)
+
     def step(state: DataFrame) -> DataFrame:
-        rows = _contributions(state, with_any_seat=dependent is not None)
-        if extra_contributions is not None:
-            rows = rows.unionByName(others(extra_contributions))
+        rows = _contributions(state, with_any_seat=with_any)
+        if fixed is not None:
+            rows = rows.unionByName(others(fixed))
         if dependent is not None:
-            rows = rows.unionByName(others(dependent(state, seats)))
+            everyone = state if settled is None else settled.unionByName(state)
+            rows = rows.unionByName(others(dependent(everyone, seats)))
         before = prior_totals(rows, split=split)
         per_req = before.groupBy("seq").agg(
             F.sum(F.when(F.col("counter") == "trip", F.col("before"))).alias("sold_before"),
@@ -381,11 +404,21 @@ def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None
                 .drop("sold_before", "taken_before", "uses_before", "used_before",
                       "balance_delta", "held_before"))
 
-    initial = (cand.withColumn("ok", F.lit(True)).withColumn("prev_ok", F.lit(None).cast("boolean"))
-               .withColumn("reason", F.lit(None).cast("string")))
-    final, rounds = iterate(initial, step, lambda s: s.filter(F.col("ok") != F.col("prev_ok")),
-                            max_rounds)
-    return final, rounds
+    try:
+        return iterate(initial, step, lambda s: s.filter(F.col("ok") != F.col("prev_ok")),
+                       max_rounds)
+    except NotConverged:
+        mid = initial.approxQuantile("seq", [0.5], 0.0)[0]
+        first_half = initial.filter(F.col("seq") <= mid)
+        second_half = initial.filter(F.col("seq") > mid)
+        if second_half.limit(1).count() == 0:
+            raise
+        first, r1 = _settle_range(first_half, settled, seats, split, extra_contributions,
+                                  dependent, max_rounds)
+        done = first if settled is None else settled.unionByName(first)
+        second, r2 = _settle_range(second_half, done, seats, split, extra_contributions,
+                                   dependent, max_rounds)
+        return first.unionByName(second).checkpoint(eager=True), max_rounds + r1 + r2
 
 
 @dataclass
@@ -403,7 +436,7 @@ class PurchaseResult:
 
 def apply_purchases(snap: Snapshot, requests: DataFrame, resell: bool = False,
                     extra_contributions: DataFrame | None = None,
-                    purchases: DataFrame | None = None) -> PurchaseResult:
+                    purchases: DataFrame | None = None, max_rounds: int = 40) -> PurchaseResult:
     """Settle a batch of purchases as if applied one by one in seq order.
 
     Accepted purchases get consecutive ticket ids after the largest existing
@@ -412,7 +445,7 @@ def apply_purchases(snap: Snapshot, requests: DataFrame, resell: bool = False,
     """
     purchases = purchases if purchases is not None else purchase_requests(requests)
     batch = prepare_purchases(snap, purchases, resell=resell)
-    settled, rounds = settle_purchases(batch, extra_contributions)
+    settled, rounds = settle_purchases(batch, extra_contributions, max_rounds=max_rounds)
     verdicts = settled.select("seq", "reason")
     all_reqs = (batch.requests.join(verdicts, "seq", "left")
                 .withColumn("reason", F.coalesce("reason", "static_reason")))
