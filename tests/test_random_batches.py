@@ -123,3 +123,20 @@ def test_split_batches_equal_serial(spark, seed):
     mixed = settlement.settle_request_log(snap, snap.requests, max_rounds=2)
     got = {r["seq"]: (r["kind"], r["reason"], r["created_id"]) for r in mixed.outcomes.collect()}
     assert got == serial_model.serial_settle(folder, {"purchase", "topup", "cancel"})
+
+
+def test_result_does_not_depend_on_partitioning(spark):
+    from farebox.operators import bookings
+    from farebox.sources.tables import Snapshot
+    folder = _snapshot(spark, 8)
+    snap = Snapshot.open(spark, folder)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            res = bookings.apply_purchases(snap, snap.requests)
+            results.append(sorted(map(tuple, res.outcomes.collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
