@@ -153,27 +153,25 @@ def parse_requests(requests: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataF
     typed = [F.col(c) for c in ("seq", "ts", "kind", "user_id", "role", "payload")]
     typed += [(reason.isNull()).alias("valid"), reason.alias("reject_reason")]
 
-    def field(name: str, wanted: dict | set, parser, type_name: str) -> Column:
-        used = name in wanted if isinstance(wanted, set) else \
-            any(name in v for v in wanted.values())
-        if not used:
-            return F.lit(None).cast(type_name).alias(name)
-        return parser(_field(mc, name)).alias(name)
+    def typed_field(name: str, wanted: dict[str, tuple[str, ...]], parser, type_name: str,
+                    with_text: bool) -> list[Column]:
+        """The typed value (and, for values checked as text, the raw text)
+        of a field, or nulls when none of the read kinds carries it."""
+        used = any(name in v for v in wanted.values())
+        raw = _field(mc, name)
+        out = [(parser(raw) if used else F.lit(None).cast(type_name)).alias(name)]
+        if with_text:
+            out.append((raw if used else F.lit(None).cast("string")).alias(f"{name}_text"))
+        return out
 
     for name in sorted({n for v in ID_FIELDS.values() for n in v}):
-        typed.append(field(name, ids, parse_whole, "bigint"))
+        typed += typed_field(name, ids, parse_whole, "bigint", False)
     for name in sorted({n for v in DECIMAL_FIELDS.values() for n in v}):
-        typed.append(field(name, decimals, parse_decimal, "decimal(24,6)"))
-        typed.append(field(f"{name}_text", {f"{name}_text"} if any(name in v for v in decimals.values())
-                           else set(), lambda _: _field(mc, name), "string"))
+        typed += typed_field(name, decimals, parse_decimal, "decimal(24,6)", True)
     for name in sorted({n for v in DATE_FIELDS.values() for n in v}):
-        typed.append(field(name, dates, parse_date, "date"))
-        typed.append(field(f"{name}_text", {f"{name}_text"} if any(name in v for v in dates.values())
-                           else set(), lambda _: _field(mc, name), "string"))
+        typed += typed_field(name, dates, parse_date, "date", True)
     for name in sorted({n for v in TIME_FIELDS.values() for n in v}):
-        typed.append(field(name, times, parse_time, "string"))
-        typed.append(field(f"{name}_text", {f"{name}_text"} if any(name in v for v in times.values())
-                           else set(), lambda _: _field(mc, name), "string"))
+        typed += typed_field(name, times, parse_time, "string", True)
     if "purchase" in kinds:
         seat_text = _field(mc, "seat_ids")
         typed.append(F.when(seat_text.rlike(ID_LIST_PATTERN),
