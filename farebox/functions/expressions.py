@@ -102,11 +102,6 @@ def hms_text(c: Column | str) -> Column:
     return F.concat_ws(":", h, m, s)
 
 
-def round_cents(c: Column | str) -> Column:
-    """Round half away from zero to cents, as a decimal(10,2) store does."""
-    return F.round(col(c), 2).cast("decimal(10,2)")
-
-
 def amount_text(c: Column | str) -> Column:
     """Money with two decimals for messages: '350.00'."""
     return col(c).cast("decimal(20,2)").cast("string")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.expressions import departure_ts, is_true, normalize_code
+from farebox.functions.expressions import departure_ts, is_true, normalize_code, trim_spaces
 from farebox.plans.fixpoint import SPLIT_ROWS, NotConverged, iterate, prior_totals
 from farebox.plans.numbering import dense_number, with_base
 from farebox.sources.requests import dedupe, parse_requests
@@ -25,7 +25,6 @@ LIVE = ("Active", "Completed")
 MAX_SEATS = 5
 TOPUP_LIMIT_API = 50000
 TOPUP_MAX = 10000
-TOPUP_METHODS = ("CreditCard", "BankTransfer")
 
 
 def _money(c: Column) -> Column:
@@ -150,7 +149,7 @@ def pair_passengers(purchases: DataFrame) -> DataFrame:
     name = F.get(F.col("passenger_names"), F.col("pos0"))
     return exploded.select(
         "seq", (F.col("pos0") + 1).cast("int").alias("position"), "seat_id",
-        F.coalesce(F.trim(name), F.lit("Passenger")).alias("passenger_name"))
+        F.coalesce(trim_spaces(name), F.lit("Passenger")).alias("passenger_name"))
 
 
 def assign_passengers(requests: DataFrame) -> DataFrame:

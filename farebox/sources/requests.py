@@ -36,8 +36,6 @@ DATE_FIELDS = {
     "new_trip": ("departure_date",),
 }
 TIME_FIELDS = {"new_trip": ("departure_time", "arrival_time")}
-ID_LIST_FIELDS = {"purchase": ("seat_ids",)}
-TEXT_LIST_FIELDS = {"purchase": ("passenger_names",)}
 TEXT_FIELDS = {
     "search": ("sort_by", "sort_order"),
     "purchase": ("coupon_code",),
@@ -53,8 +51,6 @@ KINDS = ("search", "purchase", "cancel", "topup", "coupon_check", "login", "sign
 
 ID_LIST_PATTERN = r"^\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]$"
 
-REJECT_REASONS = ("bad_json", "bad_number", "bad_date", "bad_time")
-
 
 def dedupe(requests: DataFrame) -> DataFrame:
     """One row per seq; repeated deliveries are identical copies."""
@@ -196,11 +192,6 @@ def read_requests(requests: DataFrame) -> DataFrame:
         "seq", "ts", "kind", "user_id", "role", "valid", "reject_reason")
 
 
-def requests_of(parsed: DataFrame, kind: str) -> DataFrame:
-    """Parsed requests of one kind."""
-    return parsed.filter(F.col("kind") == kind)
-
-
 def write_requests(parsed: DataFrame, out_dir: str) -> dict[str, str]:
     """Write typed requests partitioned by kind, and the quarantine apart.
 

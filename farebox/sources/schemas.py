@@ -115,9 +115,6 @@ DEFAULTS: dict[str, dict[str, object]] = {
     "payments": {"status": "Completed"},
 }
 
-# Primary key (first column) of every table.
-PRIMARY_KEYS = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
-
 # Value domains declared by CHECK ... IN constraints.
 TRIP_STATUSES = ("Active", "Completed", "Cancelled", "Delayed")
 TICKET_STATUSES = ("Active", "Completed", "Cancelled", "Refunded")
@@ -125,4 +122,3 @@ PAYMENT_TYPES = ("TicketPurchase", "CreditTopUp", "Refund")
 PAYMENT_METHODS = ("CreditCard", "BankTransfer", "UserCredit")
 PAYMENT_STATUSES = ("Pending", "Completed", "Failed", "Refunded")
 USER_ROLES = ("User", "SystemAdmin")
-LIVE_TICKET_STATUSES = ("Active", "Completed")
