@@ -79,3 +79,21 @@ def test_messages_follow_reasons(spark):
                    "Insufficient credit. Required: 350.00 TL",
                    "Ticket cancelled. Refund: 630.00 TL", "100.00 TL added successfully.",
                    "Invalid amount (1-10000 TL).", None]
+
+
+def test_logins_stamp_last_login(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from farebox.sources.tables import Snapshot
+    snap = Snapshot.open(spark, sf001)
+    res = master_data.resolve_logins(snap, snap.requests)
+    ts = spark.read.parquet(f"{sf001}/requests.parquet").select("seq", "ts").dropDuplicates(["seq"])
+    expected = {r[0]: r[1] for r in res.outcomes.filter(F.col("principal_type").isin("User", "SystemAdmin"))
+                .join(ts, "seq").groupBy("principal_id").agg(F.max("ts")).collect()}
+    stamped = {r["user_id"]: r["last_login_at"] for r in res.users.collect()}
+    before = {r["user_id"]: r["last_login_at"] for r in snap.users.collect()}
+    for user, when in expected.items():
+        assert stamped[user] == when
+    for user, when in stamped.items():
+        if user not in expected:
+            assert when == before[user]

@@ -88,3 +88,20 @@ def test_read_requests_matches_python_parse(spark, request, folder):
     expected = {r["seq"]: serial_model.reject_reason(r) for r in rows}
     diffs = [(k, got.get(k), v) for k, v in expected.items() if got.get(k) != v]
     assert not diffs, diffs[:10]
+
+
+def test_partitioned_snapshot_reads_back_exactly(spark, odd):
+    import tempfile
+
+    from farebox.sources.schemas import SCHEMAS
+    from farebox.sources.tables import Snapshot
+    folder = tempfile.mkdtemp(prefix="layout-") + "/snap"
+    snap = Snapshot.open(spark, odd)
+    publish.write_partitioned_snapshot(spark, snap, folder)
+    for name in ("trips", "tickets", "payments", "users", "ticket_seats"):
+        cols = SCHEMAS[name].fieldNames()
+        back = Snapshot.open(spark, folder)[name].select(*cols)
+        original = snap[name].select(*cols)
+        assert back.count() == original.count(), name
+        assert back.exceptAll(original).count() == 0, name
+        assert original.exceptAll(back).count() == 0, name
