@@ -561,3 +561,14 @@ def serial_settle(folder: str, kinds: set[str] | None = None,
                                     "departure_time": texts["departure_time"] + ":00"}
             out[seq] = (kind, reason, tid)
     return out
+
+
+def serial_cancellations(folder: str, cutoff_hours=None) -> dict[int, tuple]:
+    """Cancellations alone, one at a time against the snapshot."""
+    state = State(folder)
+    out = {}
+    for r in distinct_requests(folder, {"cancel"}):
+        reason, refund = state.cancel(r, cutoff_hours)
+        p = payload(r)
+        out[r["seq"]] = (reason, whole(p.get("ticket_id")) if p else None, refund)
+    return out

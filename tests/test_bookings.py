@@ -44,3 +44,13 @@ def test_purchases_match_serial_model(spark, request, folder, resell):
         assert r["success"] == (r["reason"] == "ok")
         if r["success"]:
             assert r["ticket_code"].endswith(f"{r['ticket_id'] + 999:06d}")
+
+
+@pytest.mark.parametrize("folder,cutoff", [("sf001", None), ("odd", None), ("odd", 1.0)])
+def test_cancellations_match_serial_model(spark, request, folder, cutoff):
+    path = request.getfixturevalue(folder)
+    expected = serial_model.serial_cancellations(path, cutoff)
+    name = "apply_cancellations_cutoff" if cutoff else "apply_cancellations"
+    got = {r["seq"]: (r["reason"], r["ticket_id"], r["refund_amount"])
+           for r in getattr(jobs, name)(spark, path).collect()}
+    assert got == expected
