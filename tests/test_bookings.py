@@ -54,3 +54,27 @@ def test_cancellations_match_serial_model(spark, request, folder, cutoff):
     got = {r["seq"]: (r["reason"], r["ticket_id"], r["refund_amount"])
            for r in getattr(jobs, name)(spark, path).collect()}
     assert got == expected
+
+
+def test_topups_raise_wallets_and_add_ledger_rows(spark, odd):
+    from decimal import Decimal
+
+    from farebox.operators import bookings
+    from farebox.sources.tables import Snapshot
+    snap = Snapshot.open(spark, odd)
+    res = bookings.apply_topups(snap, snap.requests)
+    credited = {}
+    for r in res.outcomes.filter("success").join(
+            snap.requests.select("seq", "user_id").dropDuplicates(["seq"]), "seq").collect():
+        credited[r["user_id"]] = credited.get(r["user_id"], Decimal("0")) + r["credited"]
+    before = {r["user_id"]: r["credit_balance"] for r in snap.users.collect()}
+    after = {r["user_id"]: r["credit_balance"] for r in res.users.collect()}
+    for user, balance in after.items():
+        if user in credited:
+            assert balance == (before[user] or Decimal("0")) + credited[user]
+        else:
+            assert balance == before[user]
+    new_rows = res.payments.count() - snap.payments.count()
+    assert new_rows == res.outcomes.filter("success").count()
+    ids = [r[0] for r in res.payments.select("payment_id").collect()]
+    assert len(ids) == len(set(ids))

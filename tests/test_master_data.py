@@ -97,3 +97,20 @@ def test_logins_stamp_last_login(spark, sf001):
     for user, when in stamped.items():
         if user not in expected:
             assert when == before[user]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_patch_outcomes_match_serial_model(spark, request, folder):
+    from farebox.sources.tables import Snapshot
+    path = request.getfixturevalue(folder)
+    snap = Snapshot.open(spark, path)
+    res = master_data.update_profiles(snap, snap.requests)
+    got = {r["seq"]: r["reason"] for r in res.outcomes.collect()}
+    users = {u["user_id"] for u in serial_model.load(path, "users")}
+    expected = {}
+    for r in serial_model.distinct_requests(path, {"profile_patch"}):
+        p = serial_model.payload(r) or {}
+        fields = [serial_model.text(p.get(k)) for k in ("first_name", "last_name", "phone", "address")]
+        expected[r["seq"]] = ("user_not_found" if r["user_id"] not in users
+                              else "no_fields" if not any(fields) else "ok")
+    assert got == expected
