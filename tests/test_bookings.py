@@ -78,3 +78,37 @@ def test_topups_raise_wallets_and_add_ledger_rows(spark, odd):
     assert new_rows == res.outcomes.filter("success").count()
     ids = [r[0] for r in res.payments.select("payment_id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_purchases_add_no_new_drift(spark, odd):
+    """Applying a batch must keep every stored counter consistent with the
+    facts it adds: seat drift per trip and implied wallet openings are
+    unchanged, and no (trip, seat) of a live ticket is sold twice."""
+    from farebox.operators import bookings, quality
+    from farebox.sources.tables import Snapshot
+    snap = Snapshot.open(spark, odd)
+    res = bookings.apply_purchases(snap, snap.requests)
+    after = snap.replace(tickets=res.tickets, ticket_seats=res.ticket_seats,
+                         payments=res.payments, trips=res.trips, users=res.users,
+                         coupons=res.coupons, user_coupons=res.user_coupons)
+
+    def drift(s):
+        return {r["trip_id"]: r["drift"] for r in quality.reconcile_seats(s).collect()}
+
+    def opening(s):
+        return {r["user_id"]: r["implied_opening"] for r in quality.reconcile_wallets(s).collect()}
+
+    def uses(s):
+        return {r["coupon_id"]: r["stored_uses"] - r["ticket_uses"]
+                for r in quality.reconcile_coupons(s).collect()}
+
+    assert drift(after) == drift(snap)
+    assert opening(after) == opening(snap)
+    assert uses(after) == uses(snap)
+    live = res.tickets.filter("status in ('Active', 'Completed')").select("ticket_id")
+    new_ids = res.outcomes.filter("success").select("ticket_id")
+    sold = res.ticket_seats.join(new_ids, "ticket_id", "left_semi").select("trip_id", "seat_id")
+    held = (res.ticket_seats.join(live, "ticket_id", "left_semi")
+            .join(new_ids, "ticket_id", "left_anti").select("trip_id", "seat_id"))
+    assert sold.intersect(held).count() == 0
+    assert sold.count() == sold.distinct().count()
