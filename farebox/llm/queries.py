@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, token_counts, token_files
+from farebox.llm import bpe, exact_dedup, simhash, source_mixing, token_counts, token_files
 from farebox.llm.corpus import documents
 from farebox.session import new_work_dir
 
@@ -44,3 +44,22 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, target).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """De-duplicate all documents against a new, empty digest index."""
+    index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "digest-index"))
+    return exact_dedup.deduplicate(documents(spark, folder), index)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all sources to one and a half times their size, 5 to 2 to 1."""
+    return source_mixing.mix(documents(spark, folder)).select(
+        "doc_id", "size", "source_size", "target",
+        (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents by SimHash over four words, up to four bits apart."""
+    return simhash.near_duplicates(documents(spark, folder)).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
