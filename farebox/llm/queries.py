@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, exact_dedup, simhash, source_mixing, token_counts, token_files
+from farebox.llm import (
+    bpe, exact_dedup, personal_data, simhash, source_mixing, syncmers, token_counts, token_files)
 from farebox.llm.corpus import documents
 from farebox.session import new_work_dir
 
@@ -63,3 +64,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by SimHash over four words, up to four bits apart."""
     return simhash.near_duplicates(documents(spark, folder)).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each document's fingerprint with an edit's and its neighbour's."""
+    found = syncmers.compare_with_edits(documents(spark, folder))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        syncmers.as_text(F.col("fingerprint")).alias("fingerprint"),
+        syncmers.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        "near_edited", "near_next")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data and credentials in all documents."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    base = ["email", "ip", "card", "phone"]
+    every = [kind.name for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(personal_data.joined(*map(F.col, base)), 256).alias("base_sha256"),
+        personal_data.joined(*map(F.col, every)).alias("spans"))
