@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    bpe, exact_dedup, personal_data, simhash, source_mixing, syncmers, token_counts, token_files)
+    bpe, exact_dedup, personal_data, quality, simhash, source_mixing, syncmers, token_counts,
+    token_files)
 from farebox.llm.corpus import documents
 from farebox.session import new_work_dir
 
@@ -85,3 +86,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(personal_data.joined(*map(F.col, base)), 256).alias("base_sha256"),
         personal_data.joined(*map(F.col, every)).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a model fitted on the labels not held out."""
+    docs = documents(spark, folder)
+    model = quality.train(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
+    return quality.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
