@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    bpe, exact_dedup, personal_data, quality, simhash, source_mixing, syncmers, token_counts,
-    token_files)
+    bpe, exact_dedup, licenses, personal_data, quality, simhash, source_mixing, syncmers,
+    token_counts, token_files)
 from farebox.llm.corpus import documents
 from farebox.session import new_work_dir
 
@@ -95,3 +95,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score(docs.select("doc_id", "text"), model).select(
         "doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the licence notices in all documents."""
+    return licenses.find_licenses(documents(spark, folder))
