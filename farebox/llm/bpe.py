@@ -162,13 +162,15 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, space = _names(tokenizer_path), pa.scalar(" ", pa.large_string())
         for batch in batches:
-            ids = pc.fill_null(batch.column(1), pa.scalar([], batch.column(1).type)) \
-                if batch.column(1).null_count else batch.column(1)
-            offsets = pc.subtract(ids.offsets, ids.offsets[0])
-            tokens = pa.ListArray.from_arrays(offsets, names.take(ids.flatten()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), ids, pc.binary_join(tokens, space).cast(pa.string())],
-                ["doc_id", "ids", "decoded"])
+            for part in portions(batch, "ids", 1_000_000):
+                ids = part.column(1)
+                if ids.null_count:
+                    ids = pc.fill_null(ids, pa.scalar([], ids.type))
+                tokens = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]),
+                                                  names.take(ids.flatten()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), ids, pc.binary_join(tokens, space).cast(pa.string())],
+                    ["doc_id", "ids", "decoded"])
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(run, T.StructType(

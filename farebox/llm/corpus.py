@@ -45,9 +45,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def portions(batch: pa.RecordBatch, column: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of about ``size`` bytes of text, so memory does
-    not depend on how many long texts share a batch."""
-    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+    """Cut a batch into slices of about ``size`` bytes of text or entries of
+    lists, so memory does not depend on how many long rows share a batch."""
+    values = batch.column(column)
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    ends = np.cumsum(measure(values).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
