@@ -9,29 +9,32 @@ from farebox.llm.corpus import written
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Return ``node`` and ``component``, the smallest node that it reaches,
-    for every node in ``links`` (``a``, ``b``; direction does not matter).
+    """Return ``node`` and ``component`` for every node in ``links`` (``a``,
+    ``b``; direction does not matter). Nodes are linked, directly or through
+    others, exactly when they have the same ``component``, one of them.
 
-    Each round gives a node the smallest label among its own and its
-    neighbours', then follows that label to the label's own label, so long
-    chains shorten by half each time. It ends when no label changes.
+    Each round lets every node join the neighbour that comes first in an order
+    drawn anew, itself included, and keeps the links between the nodes joined.
+    A dense group shrinks to few nodes at once and a chain by about half. It
+    ends when no link is left.
     """
-    both = written(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"),
-                                                                   F.col("a").alias("b")))
-                   .distinct(), "links")
-    labels = written(both.groupBy(F.col("a").alias("node"))
-                     .agg(F.least(F.col("a"), F.min("b")).alias("component")), "labels")
-    while True:
-        near = (both.join(labels, both["b"] == labels["node"])
-                .groupBy("a").agg(F.min("component").alias("near")))
-        lower = written(labels.join(near, labels["node"] == near["a"])
-                        .select("node", F.col("component").alias("old"),
-                                F.least("component", "near").alias("component")), "labels")
-        target = lower.select(F.col("node").alias("at"), F.col("component").alias("beyond"))
-        labels = written(lower.join(target, F.col("component") == F.col("at"))
-                         .select("node", "old", F.least("component", "beyond").alias("component")),
-                         "labels")
-        changed = labels.filter(F.col("old") != F.col("component")).limit(1).count()
-        labels = labels.select("node", "component")
-        if not changed:
-            return labels
+    left = written(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                   .filter(F.col("a") != F.col("b")).distinct(), "links")
+    labels = left.select(F.col("a").alias("node")).union(left.select("b")).distinct() \
+        .withColumn("component", F.col("node"))
+    turn = 0
+    while left.limit(1).count():
+        turn += 1
+        rank = F.struct(F.xxhash64(F.lit(turn), "to").alias("rank"), "to")
+        ways = left.select("a", F.col("b").alias("to")).union(left.select("b", F.col("a").alias("to")))
+        first = ways.groupBy(F.col("a").alias("old")).agg(F.min(rank).alias("first"))
+        own = F.struct(F.xxhash64(F.lit(turn), "old").alias("rank"), F.col("old").alias("to"))
+        joined = written(first.select("old", F.least("first", own)["to"].alias("new")), "joined")
+        labels = written(labels.join(joined, F.col("component") == F.col("old"), "left")
+                         .select("node", F.coalesce("new", "component").alias("component")), "labels")
+        a, b = (joined.toDF(f"old_{side}", f"new_{side}") for side in "ab")
+        moved = left.join(a, F.col("a") == F.col("old_a")).join(b, F.col("b") == F.col("old_b"))
+        left = written(moved.filter(F.col("new_a") != F.col("new_b"))
+                       .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+                       .distinct(), "links")
+    return labels

@@ -89,38 +89,36 @@ def segment_counts(fingerprint: Column) -> Column:
     return F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseOR(high))
 
 
+def signed(bits: int) -> int:
+    """The 64-bit integer that has these bits."""
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
 def linked(points: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct fingerprints with at most ``max_bits``
     differing bits. ``points`` has each ``fingerprint`` once."""
     if not 0 < max_bits < GROUPS:
         raise ValueError(f"max_bits must be between 1 and {GROUPS - 1}")
-    cells = []
-    for groups in combinations(range(GROUPS), GROUPS - max_bits):
-        mask = sum(0xFF << 8 * g for g in groups)
-        # The chosen groups as bits, and every group up to the last of them.
-        cells.append((mask - (1 << 64) if mask >> 63 else mask, sum(1 << g for g in groups),
-                      (2 << groups[-1]) - 1))
-    choices = F.explode(F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(c).alias("choice"),
-                                           F.lit(u).alias("up_to")) for m, c, u in cells]))
-    counted = points.select("fingerprint", segment_counts(F.col("fingerprint")).alias("counts"),
-                            choices.alias("cell"))
-    placed = counted.select("fingerprint", "counts", F.col("cell.choice").alias("choice"),
-                            F.col("cell.up_to").alias("up_to"),
-                            F.col("counts").bitwiseAND(F.col("cell.mask")).alias("place"))
-    a = placed.select("choice", "place", "up_to", F.col("fingerprint").alias("a"),
-                      F.col("counts").alias("a_counts"))
-    b = placed.select("choice", "place", F.col("fingerprint").alias("b"),
-                      F.col("counts").alias("b_counts"))
-    differing = F.col("a_counts").bitwiseXOR(F.col("b_counts"))
-    alike = sum((F.when(differing.bitwiseAND(F.lit((0xFF << 8 * g) - ((1 << 64) if g == 7 else 0))
-                                             .cast("long")) == 0, 1 << g).otherwise(0)
+    masks = {sum(1 << g for g in groups): sum(0xFF << 8 * g for g in groups)
+             for groups in combinations(range(GROUPS), GROUPS - max_bits)}
+    cells = F.explode(F.array(*[F.struct(F.lit(choice).alias("choice"), F.lit(signed(mask)).alias("mask"))
+                                for choice, mask in masks.items()]))
+    placed = points.select("fingerprint", cells.alias("cell")).select(
+        "fingerprint", F.col("cell.choice").alias("choice"),
+        segment_counts(F.col("fingerprint")).bitwiseAND(F.col("cell.mask")).alias("place"))
+    a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
+    moved = segment_counts(a).bitwiseXOR(segment_counts(b))
+    alike = sum((F.when(moved.bitwiseAND(F.lit(signed(0xFF << 8 * g))) == 0, 1 << g).otherwise(0)
                  for g in range(GROUPS)), F.lit(0))
-    # A pair that shares several cells is taken in the first of them only.
-    return a.join(b, (a["choice"] == b["choice"]) & (a["place"] == b["place"])
-                  & (F.col("a") < F.col("b"))
-                  & (F.bit_count(differing) <= max_bits)
-                  & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-                  & (alike.bitwiseAND(F.col("up_to")) == a["choice"])).select("a", "b")
+    # A pair can share several cells. It is taken in the cell whose groups are
+    # the first that agree: no other group up to the last of them does.
+    up_to = F.col("a.choice")
+    for step in (1, 2, 4):
+        up_to = up_to.bitwiseOR(F.shiftright(up_to, step))
+    return placed.alias("a").join(
+        placed.alias("b"), (F.col("a.choice") == F.col("b.choice")) & (F.col("a.place") == F.col("b.place"))
+        & (a < b) & (F.bit_count(moved) <= max_bits) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
+        & (alike.bitwiseAND(up_to) == F.col("a.choice"))).select(a.alias("a"), b.alias("b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
