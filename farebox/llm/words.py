@@ -50,7 +50,7 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, encode_words: Callable[[dict], Callable],
-                 limit: int = 500_000):
+                 limit: int = 300_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         kinds = [step["type"] for step in spec["normalizer"]["normalizers"]]
