@@ -198,8 +198,10 @@ WHERE s.dep IS NOT NULL AND s.arr IS NOT NULL AND s.d IS NOT NULL AND s.d >= s.t
 
 def next_departures(snap: Snapshot, as_of: dt.datetime, k: int = 5) -> DataFrame:
     """The next ``k`` bookable departures of every directed route."""
+    # The plain date filter is what reaches the scan.
     trips = bookable_trips(snap).filter(
-        departure_ts("departure_date", "departure_time") >= F.lit(as_of))
+        (F.col("departure_date") >= F.lit(as_of.date()))
+        & (departure_ts("departure_date", "departure_time") >= F.lit(as_of)))
     ranked = top_k_per_group(
         trips.select("departure_city_id", "arrival_city_id", "trip_id",
                      "departure_date", "departure_time", "price"),

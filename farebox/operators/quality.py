@@ -18,6 +18,7 @@ from farebox.functions.expressions import (
     EMAIL_PATTERN, ID_NUMBER_PATTERN, PHONE_PATTERN, is_true, normalize_email,
     strip_ws)
 from farebox.plans.prefix import running_totals
+from farebox.sources.requests import json_object
 from farebox.sources.schemas import (
     PAYMENT_METHODS, PAYMENT_STATUSES, PAYMENT_TYPES, TICKET_STATUSES,
     TRIP_STATUSES, USER_ROLES)
@@ -515,7 +516,7 @@ def audit_request_log(requests: DataFrame, seq_bucket: int = 1_000_000) -> DataF
         distinct.select("seq", "ts", "kind", "payload"), [], ["seq"],
         F.floor(F.col("seq") / seq_bucket), {"prior_max": F.col("ts")},
         inclusive=False, agg="max")
-    parsed_ok = F.from_json(F.col("payload"), "map<string,string>").isNotNull()
+    parsed_ok = json_object(F.col("payload")).isNotNull()
     faults = prior.groupBy("kind").agg(
         F.sum(F.when(F.col("ts") < F.col("prior_max"), 1).otherwise(0)).cast("long").alias("late"),
         F.sum(F.when(parsed_ok, 0).otherwise(1)).cast("long").alias("unreadable"))

@@ -411,7 +411,7 @@ def _distinct_searches(requests: DataFrame) -> DataFrame:
                          & F.col("arrival_city_id").isNotNull())
 
 
-def approx_daily_active_users(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(requests: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct accounts per day and role (HyperLogLog++)."""
     rows = requests.filter(F.col("user_id").isNotNull() & F.col("role").isNotNull())
     return (rows.groupBy(F.to_date("ts").alias("day"), "role")

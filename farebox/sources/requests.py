@@ -44,11 +44,13 @@ TEXT_FIELDS = {
     "login": ("email", "password_hash"),
     "signup": ("first_name", "last_name", "email", "phone", "password", "id_number"),
     "profile_patch": ("first_name", "last_name", "phone", "address"),
-    "new_coupon": ("coupon_code",),
+    "new_coupon": ("coupon_code", "description"),
 }
 KINDS = ("search", "purchase", "cancel", "topup", "coupon_check", "login", "signup",
          "profile_patch", "new_coupon", "new_trip")
 
+# A JSON list of strings; possessive, so long lists need no deep recursion.
+TEXT_LIST_PATTERN = (r'^\[\s*+(?:(?:null|"(?:[^"\\]|\\.)*+")\s*+(?:,\s*+(?:null|"(?:[^"\\]|\\.)*+")\s*+)*+)?+\]$')
 ID_LIST_PATTERN = r"^\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]$"
 
 
@@ -57,6 +59,17 @@ def dedupe(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["seq"])
 
 
+def json_object(payload: Column) -> Column:
+    """The fields of a payload that is exactly one JSON object, else null.
+
+    As the only element of a list, an object with anything after it, or two
+    of them, cannot pass for one.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>",
+                          {"allowSingleQuotes": "false"})
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+
+
 def _field(m: Column, name: str) -> Column:
     return F.try_element_at(m, F.lit(name))
 
@@ -66,8 +79,18 @@ def parse_whole(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    return F.when(F.trim(text).rlike(DECIMAL_PATTERN),
-                  F.trim(text).try_cast("decimal(24,6)"))
+    """A number with six decimals that compares with round limits, and rounds
+    to cents, as the exact one does: further digits never round it up to a
+    limit, and leave a trace where all six decimals would be lost in it.
+    Numbers beyond 10^15 count as 10^15."""
+    plain, step = F.trim(text), F.lit("0.000001").cast("decimal(7,6)")
+    exact, size = plain.try_cast("decimal(38,18)"), plain.try_cast("double")
+    near = exact.try_cast("decimal(24,6)")
+    down = F.when(near > exact, near - step).otherwise(near)
+    traced = F.when((exact > 0) & (down != exact) & (down % F.lit("0.00001").cast("decimal(6,5)") == 0),
+                    down + step).otherwise(down)
+    value = F.when(size >= 1e15, F.lit(10 ** 15)).when(size <= -1e15, F.lit(-10 ** 15)).otherwise(traced)
+    return F.when(plain.rlike(DECIMAL_PATTERN), value.try_cast("decimal(24,6)"))
 
 
 def parse_date(text: Column) -> Column:
@@ -117,7 +140,7 @@ def parse_requests(requests: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataF
     ids, decimals = _only(ID_FIELDS, kinds), _only(DECIMAL_FIELDS, kinds)
     dates, times = _only(DATE_FIELDS, kinds), _only(TIME_FIELDS, kinds)
     texts = {n for k in kinds for n in TEXT_FIELDS.get(k, ())}
-    m = F.from_json(F.col("payload"), "map<string,string>")
+    m = json_object(F.col("payload"))
     base = requests.select("seq", "ts", "kind", "user_id", "role", "payload",
                            m.alias("_m"))
     mc, kind = F.col("_m"), F.col("kind")
@@ -126,7 +149,7 @@ def parse_requests(requests: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataF
         return ~c.rlike(ID_LIST_PATTERN)
 
     def names_bad(c: Column) -> Column:
-        return F.from_json(c, "array<string>").isNull()
+        return ~c.rlike(TEXT_LIST_PATTERN)
 
     bad_list = F.coalesce(
         (kind == "purchase")

@@ -104,13 +104,12 @@ DEFAULTS: dict[str, dict[str, object]] = {
     "companies": {"rating": 0, "total_ratings": 0, "is_active": True},
     "users": {"role": "User", "credit_balance": 0, "is_active": True,
               "email_notifications": True, "sms_notifications": True},
-    "buses": {"total_seats": 40, "has_wifi": False, "has_tv": False,
+    "buses": {"has_wifi": False, "has_tv": False,
               "has_refreshments": False, "has_power_outlet": False,
               "has_entertainment": False, "is_active": True},
     "seats": {"is_active": True},
     "trips": {"status": "Active"},
     "coupons": {"times_used": 0, "is_active": True},
-    "user_coupons": {"is_used": False},
     "tickets": {"discount_amount": 0, "status": "Active"},
     "payments": {"status": "Completed"},
 }
