@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.expressions import departure_ts, is_true, normalize_code, trim_spaces
-from farebox.plans.fixpoint import SPLIT_ROWS, NotConverged, iterate, prior_totals
+from farebox.plans.fixpoint import iterate, prior_totals
+from farebox.plans.numbering import SEQ_BUCKET
 from farebox.plans.numbering import dense_number, with_base
 from farebox.sources.requests import dedupe, parse_requests
 from farebox.sources.tables import Snapshot
@@ -215,18 +216,20 @@ def prepare_purchases(snap: Snapshot, purchases: DataFrame, resell: bool = False
         live_ids = live_ids.join(releases, "ticket_id", "left")
     else:
         live_ids = live_ids.withColumn("release_seq", F.lit(None).cast("long"))
+    cand = static.filter(F.col("static_reason").isNull())
+    # Only the seat history of the trips asked for is grouped.
+    history = snap.ticket_seats.join(cand.select("trip_id").distinct(), "trip_id", "left_semi")
     # A seat stays held until its last live holder is released (never, when
     # a holder is not released).
-    held_live = (snap.ticket_seats.join(live_ids, "ticket_id")
+    held_live = (history.join(live_ids, "ticket_id")
                  .groupBy("trip_id", "seat_id")
                  .agg(F.when(F.count(F.lit(1)) == F.count("release_seq"), F.max("release_seq"))
                       .alias("held_until"))
                  .withColumn("live_held", F.lit(True)))
-    held_any = (snap.ticket_seats.select("trip_id", "seat_id").distinct()
+    held_any = (history.select("trip_id", "seat_id").distinct()
                 .withColumn("any_held", F.lit(True)))
     known = snap.seats.select("seat_id").distinct().withColumn("known", F.lit(True))
 
-    cand = static.filter(F.col("static_reason").isNull())
     seats = (cand.select("seq", "trip_id", F.explode("seat_ids").alias("seat_id"))
              .join(held_live, ["trip_id", "seat_id"], "left")
              .join(held_any, ["trip_id", "seat_id"], "left")
@@ -298,7 +301,8 @@ def screen_purchases(snap: Snapshot, requests: DataFrame) -> DataFrame:
 def _contributions(state: DataFrame, with_any_seat: bool = False) -> DataFrame:
     """One counter row per candidate and counter it touches; the value is
     its effect when currently accepted, else 0. Each row is also the probe
-    asking for the totals before it."""
+    asking for the totals before it, unless its request is final."""
+    state = state.filter(~F.col("final") | F.col("ok"))
     ok = F.col("ok")
     money = "decimal(20,2)"
 
@@ -306,10 +310,10 @@ def _contributions(state: DataFrame, with_any_seat: bool = False) -> DataFrame:
         return df.select(F.lit(counter).alias("counter"), F.col(k1).alias("k1"),
                          (F.col(k2) if k2 else F.lit(None)).cast("long").alias("k2"), "seq",
                          F.when(ok, value).otherwise(0).cast(money).alias("v"),
-                         F.lit(True).alias("probe"))
+                         (~F.col("final")).alias("probe"))
 
     with_coupon = state.filter(F.col("has_code") & F.col("coupon_id").isNotNull())
-    seat_rows = state.select("seq", "trip_id", "ok", F.explode("seat_list").alias("seat_id"))
+    seat_rows = state.select("seq", "trip_id", "ok", "final", F.explode("seat_list").alias("seat_id"))
     fam = [rows(state, "trip", "trip_id", None, F.col("seat_count")),
            rows(state, "user", "user_id", None, -F.col("final_price")),
            rows(with_coupon, "coupon", "coupon_id", None, F.lit(1)),
@@ -331,7 +335,7 @@ LOOP_COLUMNS = (
 
 
 def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None = None,
-                     max_rounds: int = 40,
+                     range_width: int = SEQ_BUCKET,
                      dependent: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
                      ) -> tuple[DataFrame, int]:
     """Serial-equivalent verdicts of a purchase batch.
@@ -341,47 +345,26 @@ def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None
     ``dependent(state, seats)`` gives further counter rows that depend on
     which purchases are accepted (cancellations of tickets bought in the
     same batch); with it, a seat once sold in the batch also counts as
-    "on a seat row" after its ticket is cancelled. Returns the candidate
-    requests with their final ``reason`` and the number of rounds.
-
-    A batch that does not settle within ``max_rounds`` is split at its
-    median seq: the first half is settled on its own, then the second half
-    against the first half's final verdicts. Chains of flipping verdicts are
-    halved each time, so the answer is always the converged one.
+    "on a seat row" after its ticket is cancelled. Counters are summed over
+    ranges of ``range_width`` seq values. Returns the candidate requests with
+    their final ``reason`` and the number of rounds.
     """
     cand = (batch.requests.filter(F.col("static_reason").isNull())
             .withColumn("seat_list", F.array_distinct("seat_ids")).select(*LOOP_COLUMNS))
     seats = batch.seats.checkpoint(eager=True)
-    split = seats.count() * 6 > SPLIT_ROWS
     initial = (cand.withColumn("ok", F.lit(True)).withColumn("prev_ok", F.lit(None).cast("boolean"))
-               .withColumn("reason", F.lit(None).cast("string"))).checkpoint(eager=True)
-    return _settle_range(initial, None, seats, split, extra_contributions, dependent, max_rounds)
-
-
-def _settle_range(initial: DataFrame, settled: DataFrame | None, seats: DataFrame, split: bool,
-                  extra_contributions: DataFrame | None,
-                  dependent: Callable[[DataFrame, DataFrame], DataFrame] | None,
-                  max_rounds: int) -> tuple[DataFrame, int]:
-    """Settle the requests of ``initial`` given the final verdicts of the
-    earlier requests in ``settled``."""
-    with_any = dependent is not None
+               .withColumn("reason", F.lit(None).cast("string")))
 
     def others(df: DataFrame) -> DataFrame:
         return df.select("counter", "k1", "k2", "seq", "v", F.lit(False).alias("probe"))
 
-    fixed = extra_contributions
-    if settled is not None:
-        earlier = others(_contributions(settled.filter("ok"), with_any_seat=with_any))
-        fixed = earlier if fixed is None else others(fixed).unionByName(earlier)
-
     def step(state: DataFrame) -> DataFrame:
-        rows = _contributions(state, with_any_seat=with_any)
-        if fixed is not None:
-            rows = rows.unionByName(others(fixed))
+        rows = _contributions(state, with_any_seat=dependent is not None)
+        if extra_contributions is not None:
+            rows = rows.unionByName(others(extra_contributions))
         if dependent is not None:
-            everyone = state if settled is None else settled.unionByName(state)
-            rows = rows.unionByName(others(dependent(everyone, seats)))
-        before = prior_totals(rows, split=split)
+            rows = rows.unionByName(others(dependent(state, seats)))
+        before = prior_totals(rows, range_width)
         per_req = before.groupBy("seq").agg(
             F.sum(F.when(F.col("counter") == "trip", F.col("before"))).alias("sold_before"),
             F.max(F.when(F.col("counter") == "seat", F.col("before") > 0)).alias("taken_before"),
@@ -396,28 +379,14 @@ def _settle_range(initial: DataFrame, settled: DataFrame | None, seats: DataFram
                                  F.coalesce("used_before", F.lit(False)),
                                  F.coalesce("balance_delta", zero),
                                  F.coalesce("held_before", F.lit(False)))
-        return (state.drop("reason").join(per_req, "seq", "left")
-                .withColumn("reason", reason)
+        return (state.join(per_req, "seq", "left")
+                .withColumn("reason", F.when(F.col("final"), F.col("reason")).otherwise(reason))
                 .withColumn("prev_ok", F.col("ok"))
                 .withColumn("ok", F.col("reason") == "ok")
                 .drop("sold_before", "taken_before", "uses_before", "used_before",
                       "balance_delta", "held_before"))
 
-    try:
-        return iterate(initial, step, lambda s: s.filter(F.col("ok") != F.col("prev_ok")),
-                       max_rounds)
-    except NotConverged:
-        mid = initial.approxQuantile("seq", [0.5], 0.0)[0]
-        first_half = initial.filter(F.col("seq") <= mid)
-        second_half = initial.filter(F.col("seq") > mid)
-        if second_half.limit(1).count() == 0:
-            raise
-        first, r1 = _settle_range(first_half, settled, seats, split, extra_contributions,
-                                  dependent, max_rounds)
-        done = first if settled is None else settled.unionByName(first)
-        second, r2 = _settle_range(second_half, done, seats, split, extra_contributions,
-                                   dependent, max_rounds)
-        return first.unionByName(second).checkpoint(eager=True), max_rounds + r1 + r2
+    return iterate(initial, step)
 
 
 @dataclass
@@ -435,7 +404,7 @@ class PurchaseResult:
 
 def apply_purchases(snap: Snapshot, requests: DataFrame, resell: bool = False,
                     extra_contributions: DataFrame | None = None,
-                    purchases: DataFrame | None = None, max_rounds: int = 40) -> PurchaseResult:
+                    purchases: DataFrame | None = None, range_width: int = SEQ_BUCKET) -> PurchaseResult:
     """Settle a batch of purchases as if applied one by one in seq order.
 
     Accepted purchases get consecutive ticket ids after the largest existing
@@ -444,7 +413,7 @@ def apply_purchases(snap: Snapshot, requests: DataFrame, resell: bool = False,
     """
     purchases = purchases if purchases is not None else purchase_requests(requests)
     batch = prepare_purchases(snap, purchases, resell=resell)
-    settled, rounds = settle_purchases(batch, extra_contributions, max_rounds=max_rounds)
+    settled, rounds = settle_purchases(batch, extra_contributions, range_width)
     verdicts = settled.select("seq", "reason")
     all_reqs = (batch.requests.join(verdicts, "seq", "left")
                 .withColumn("reason", F.coalesce("reason", "static_reason")))
@@ -558,7 +527,8 @@ def decide_cancellations(snap: Snapshot, cancels: DataFrame,
     c = c.withColumn("too_late", too_late)
     is_user = F.coalesce(F.col("role") == "User", F.lit(False))
     eligible = is_user & F.coalesce(F.col("found"), F.lit(False)) & (F.col("ticket_status") == "Active")
-    w = Window.partitionBy("ticket_id")
+    # Requests that cannot win stay apart, so they never pile up on one id.
+    w = Window.partitionBy("ticket_id", F.when(~F.coalesce(eligible, F.lit(False)), F.col("seq")))
     first_ok = F.min(F.when(eligible & ~F.col("too_late"), F.col("seq"))).over(w)
     c = c.withColumn("_first_ok", first_ok)
     reason = (F.when(~is_user, F.lit("not_user"))

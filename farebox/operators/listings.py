@@ -346,7 +346,8 @@ def ticket_details(snap: Snapshot, requests: DataFrame) -> DataFrame:
     tickets = snap.tickets.select("ticket_id", "ticket_code", "user_id", "trip_id",
                                   "total_price", "discount_amount", "final_price",
                                   "status")
-    seat_lists = _ticket_seat_lists(snap).select("ticket_id", "seat_numbers")
+    asked = snap.ticket_seats.join(cancels.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    seat_lists = _ticket_seat_lists(snap.replace(ticket_seats=asked)).select("ticket_id", "seat_numbers")
     return (cancels.join(tickets, "ticket_id")
             .filter(F.col("_req_user") == F.col("user_id"))
             .join(trips, "trip_id", "left")

@@ -110,17 +110,16 @@ def test_contended_mixed_log_equal_serial(spark, seed):
 
 
 @pytest.mark.parametrize("seed", [6])
-def test_split_batches_equal_serial(spark, seed):
-    """With a cap of two rounds every batch is split at its median seq until
-    the halves settle; the answer must still be the serial one."""
+def test_split_sums_equal_serial(spark, seed):
+    """Sums cut into ranges of three seq values give the serial answer too."""
     from farebox.operators import bookings, settlement
     from farebox.sources.tables import Snapshot
     folder = _snapshot(spark, seed)
     snap = Snapshot.open(spark, folder)
-    res = bookings.apply_purchases(snap, snap.requests, max_rounds=2)
+    res = bookings.apply_purchases(snap, snap.requests, range_width=3)
     got = {r["seq"]: (r["reason"], r["ticket_id"], r["final_price"]) for r in res.outcomes.collect()}
     assert got == serial_model.serial_purchases(folder)
-    mixed = settlement.settle_request_log(snap, snap.requests, max_rounds=2)
+    mixed = settlement.settle_request_log(snap, snap.requests, range_width=3)
     got = {r["seq"]: (r["kind"], r["reason"], r["created_id"]) for r in mixed.outcomes.collect()}
     assert got == serial_model.serial_settle(folder, {"purchase", "topup", "cancel"})
 
