@@ -148,10 +148,9 @@ def search_trips(snap: Snapshot, requests: DataFrame) -> DataFrame:
         F.when(by_time & desc, F.col("departure_time")).desc_nulls_last(),
         F.col("trip_id").asc(),
     ]
-    # A search names one route and day, so partitioning by them as well as
-    # by seq keeps the join's partitioning and needs no second shuffle.
-    w = Window.partitionBy("departure_city_id", "arrival_city_id", "departure_date",
-                           "seq").orderBy(*keys)
+    # Ranked by search alone: all searches for a popular route and day would
+    # otherwise stay in the task that joined them.
+    w = Window.partitionBy("seq").orderBy(*keys)
     return matched.select(
         "seq", F.row_number().over(w).alias("rank"), "trip_id", "trip_code",
         "company_name", "price", "departure_time", "duration_minutes",
