@@ -17,7 +17,6 @@ from farebox.operators import bookings, listings, master_data, quality, reports,
 from farebox.session import checkpoint_root, new_work_dir
 from farebox.sources import publish, sinks
 from farebox.sources import requests as requests_source
-from farebox.sources.schemas import SNAPSHOT_TABLES
 from farebox.sources.tables import Snapshot
 from farebox.streaming import streams
 
@@ -231,13 +230,15 @@ def scope_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _publish_batch(spark: SparkSession, snap: Snapshot, name: str,
-                   changed: dict[str, DataFrame], outcomes: DataFrame) -> DataFrame:
+                   tables: dict[str, DataFrame], outcomes: DataFrame,
+                   added: dict[str, DataFrame] | None = None,
+                   changed: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the new snapshot and the outcomes to a new folder and return
-    the outcomes as written."""
+    the outcomes as written. ``tables`` are written whole; of the others only
+    ``added`` and ``changed`` rows."""
     folder = new_work_dir(spark, name)
-    unchanged = {t: snap.location(t) for t in SNAPSHOT_TABLES if t not in changed}
-    sinks.write_snapshot(spark, changed, folder, extra={"_outcomes": outcomes},
-                         unchanged=unchanged)
+    sinks.write_snapshot(spark, tables, folder, extra={"_outcomes": outcomes}, base=snap,
+                         added=added, changed=changed)
     return spark.read.parquet(f"{folder}/_outcomes")
 
 
@@ -264,10 +265,9 @@ def _purchases(spark: SparkSession, path: str, resell: bool, name: str) -> DataF
     checkpoint_root(spark)
     snap = _snap(spark, path)
     res = bookings.apply_purchases(snap, snap.requests, resell=resell)
-    changed = {"tickets": res.tickets, "ticket_seats": res.ticket_seats,
-               "payments": res.payments, "trips": res.trips, "users": res.users,
-               "coupons": res.coupons, "user_coupons": res.user_coupons}
-    return _publish_batch(spark, snap, name, changed, res.outcomes)
+    tables = {"trips": res.trips, "users": res.users, "coupons": res.coupons,
+              "user_coupons": res.user_coupons}
+    return _publish_batch(spark, snap, name, tables, res.outcomes, res.added)
 
 
 def apply_purchases(spark: SparkSession, path: str) -> DataFrame:
@@ -282,9 +282,8 @@ def _cancellations(spark: SparkSession, path: str, cutoff: float | None, name: s
     checkpoint_root(spark)
     snap = _snap(spark, path)
     res = bookings.apply_cancellations(snap, snap.requests, cutoff_hours=cutoff)
-    changed = {"tickets": res.tickets, "payments": res.payments, "trips": res.trips,
-               "users": res.users}
-    return _publish_batch(spark, snap, name, changed, res.outcomes)
+    return _publish_batch(spark, snap, name, {"trips": res.trips, "users": res.users},
+                          res.outcomes, res.added, res.changed)
 
 
 def apply_cancellations(spark: SparkSession, path: str) -> DataFrame:
@@ -299,8 +298,7 @@ def apply_topups(spark: SparkSession, path: str) -> DataFrame:
     checkpoint_root(spark)
     snap = _snap(spark, path)
     res = bookings.apply_topups(snap, snap.requests)
-    changed = {"payments": res.payments, "users": res.users}
-    return _publish_batch(spark, snap, "apply_topups", changed, res.outcomes)
+    return _publish_batch(spark, snap, "apply_topups", {"users": res.users}, res.outcomes, res.added)
 
 
 def register_users(spark: SparkSession, path: str) -> DataFrame:
@@ -315,10 +313,8 @@ def update_profiles(spark: SparkSession, path: str) -> DataFrame:
     snap = _snap(spark, path)
     res = master_data.update_profiles(snap, snap.requests)
     folder = new_work_dir(spark, "update_profiles")
-    unchanged = {t: snap.location(t) for t in SNAPSHOT_TABLES if t != "users"}
-    sinks.write_snapshot(spark, {"users": res.users}, folder,
-                         extra={"_outcomes": res.outcomes, "_profiles": res.profiles},
-                         unchanged=unchanged)
+    sinks.write_snapshot(spark, {"users": res.users}, folder, base=snap,
+                         extra={"_outcomes": res.outcomes, "_profiles": res.profiles})
     return spark.read.parquet(f"{folder}/_profiles")
 
 
@@ -387,11 +383,9 @@ def settle_request_log(spark: SparkSession, path: str) -> DataFrame:
     snap = _snap(spark, path)
     res = settlement.settle_request_log(snap, snap.requests)
     folder = new_work_dir(spark, "settle_request_log")
-    static = ("cities", "companies", "buses", "seats")
-    changed = {t: df for t, df in res.tables.items() if t not in static}
-    sinks.write_snapshot(spark, changed, folder,
+    sinks.write_snapshot(spark, res.rewritten(), folder, base=snap,
                          extra={"_outcomes": res.outcomes, "_quarantine": res.quarantine},
-                         unchanged={t: snap.location(t) for t in static})
+                         added=res.added, changed=res.changed)
     return spark.read.parquet(f"{folder}/_outcomes")
 
 

@@ -10,7 +10,7 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ LIVE = ("Active", "Completed")
 MAX_SEATS = 5
 TOPUP_LIMIT_API = 50000
 TOPUP_MAX = 10000
+# Wallets only ever add up amounts, so they outgrow the type of one amount.
+WALLET = "decimal(20,2)"
 
 
 def _money(c: Column) -> Column:
@@ -66,7 +68,7 @@ def price_purchases(purchases: DataFrame, trips: DataFrame, coupons: DataFrame)
     trip_cols = trips.select("trip_id", "price", F.col("status").alias("trip_status"),
                              "available_seats", F.lit(True).alias("trip_found"),
                              _created(trips).alias("_trip_created"))
-    lookup = coupon_lookup(coupons)
+    lookup = coupon_lookup(coupons).filter(F.col("code") != "").withColumn("_apart", F.lit(False))
     # Trips and coupons created in the same batch exist only for later requests.
     t, c = purchases.alias("_p"), trip_cols.alias("_t")
     priced = (t.join(c, (F.col("_p.trip_id") == F.col("_t.trip_id"))
@@ -74,13 +76,19 @@ def price_purchases(purchases: DataFrame, trips: DataFrame, coupons: DataFrame)
                         | (F.col("_t._trip_created") < F.col("_p.seq"))), "left")
               .select("_p.*", *[F.col(f"_t.{x}") for x in trip_cols.columns
                                 if x not in ("trip_id", "_trip_created")]))
+    # Purchases without a coupon match none. Their seq stands in for the code,
+    # so that they do not all meet in one task.
+    no_code = F.coalesce(F.col("code") == "", F.lit(True))
+    priced = priced.withColumn("_apart", no_code).withColumn(
+        "_key", F.when(no_code, F.col("seq").cast("string")).otherwise(F.col("code")))
     l = lookup.alias("_c")
     priced = (priced.alias("_q").join(
-        l, (F.col("_q.code") == F.col("_c.code"))
+        l, (F.col("_q._key") == F.col("_c.code")) & (F.col("_q._apart") == F.col("_c._apart"))
         & (F.col("_c._coupon_created").isNull() | (F.col("_c._coupon_created") < F.col("_q.seq"))),
         "left")
         .select("_q.*", *[F.col(f"_c.{x}") for x in lookup.columns
-                          if x not in ("code", "_coupon_created")]))
+                          if x not in ("code", "_coupon_created", "_apart")])
+        .drop("_apart", "_key"))
     seat_count = _size(F.col("seat_ids"))
     has_code = F.coalesce(F.col("code") != "", F.lit(False))
     rate = F.when(has_code, F.coalesce("discount_rate", F.lit(0).cast("decimal(5,2)"))) \
@@ -400,6 +408,7 @@ class PurchaseResult:
     coupons: DataFrame
     user_coupons: DataFrame
     rounds: int
+    added: dict[str, DataFrame] = field(default_factory=dict)  # new rows alone, by table
 
 
 def apply_purchases(snap: Snapshot, requests: DataFrame, resell: bool = False,
@@ -463,7 +472,7 @@ def _purchase_changes(snap: Snapshot, numbered: DataFrame, outcomes: DataFrame,
     users = (snap.users.join(spent, "user_id", "left")
              .withColumn("credit_balance", F.when(F.col("_spent").isNull(), F.col("credit_balance"))
                          .otherwise((F.coalesce("credit_balance", F.lit(0)) - F.col("_spent"))
-                                    .cast("decimal(10,2)")))
+                                    .cast(WALLET)))
              .select(*snap.users.columns))
     with_coupon = numbered.filter(F.col("has_code") & F.col("coupon_id").isNotNull())
     uses = with_coupon.groupBy("coupon_id").agg(F.count(F.lit(1)).alias("_uses"))
@@ -478,7 +487,8 @@ def _purchase_changes(snap: Snapshot, numbered: DataFrame, outcomes: DataFrame,
         tickets=snap.tickets.unionByName(new_tickets),
         ticket_seats=snap.ticket_seats.unionByName(new_seats),
         payments=snap.payments.unionByName(new_payments),
-        trips=trips, users=users, coupons=coupons, user_coupons=user_coupons, rounds=rounds)
+        trips=trips, users=users, coupons=coupons, user_coupons=user_coupons, rounds=rounds,
+        added={"tickets": new_tickets, "ticket_seats": new_seats, "payments": new_payments})
 
 
 def upsert_used_coupons(user_coupons: DataFrame, uses: DataFrame) -> DataFrame:
@@ -551,6 +561,8 @@ class CancelResult:
     payments: DataFrame
     trips: DataFrame
     users: DataFrame
+    added: dict[str, DataFrame] = field(default_factory=dict)    # new rows alone, by table
+    changed: dict[str, DataFrame] = field(default_factory=dict)  # changed rows alone
 
 
 def apply_cancellations(snap: Snapshot, requests: DataFrame,
@@ -564,15 +576,20 @@ def apply_cancellations(snap: Snapshot, requests: DataFrame,
     return _cancel_changes(snap, decided.filter("success"), outcomes)
 
 
+def cancel_tickets(tickets: DataFrame, ok: DataFrame, how: str = "left") -> DataFrame:
+    """Tickets after the accepted cancellations ``ok``: all of them, or with
+    ``how="inner"`` those cancelled."""
+    done = ok.select("ticket_id", F.lit(True).alias("_done"), F.col("ts").alias("_cts"),
+                     F.col("refund_amount").alias("_ref"))
+    return (tickets.join(done, "ticket_id", how)
+            .withColumn("status", F.when(F.col("_done"), F.lit("Cancelled")).otherwise(F.col("status")))
+            .withColumn("cancellation_date", F.coalesce("_cts", "cancellation_date"))
+            .withColumn("refund_amount", F.when(F.col("_done"), F.col("_ref"))
+                        .otherwise(F.col("refund_amount")))
+            .select(*tickets.columns))
+
+
 def _cancel_changes(snap: Snapshot, ok: DataFrame, outcomes: DataFrame) -> CancelResult:
-    done = ok.select("ticket_id", F.col("ts").alias("_cts"), F.col("refund_amount").alias("_ref"))
-    tickets = (snap.tickets.join(done, "ticket_id", "left")
-               .withColumn("status", F.when(F.col("_cts").isNotNull(), F.lit("Cancelled"))
-                           .otherwise(F.col("status")))
-               .withColumn("cancellation_date", F.coalesce("_cts", "cancellation_date"))
-               .withColumn("refund_amount", F.when(F.col("_cts").isNotNull(), F.col("_ref"))
-                           .otherwise(F.col("refund_amount")))
-               .select(*snap.tickets.columns))
     seat_counts = snap.ticket_seats.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_n"))
     released = (ok.join(seat_counts, "ticket_id", "left")
                 .groupBy("trip_id").agg(F.sum(F.coalesce("_n", F.lit(0))).alias("_rel")))
@@ -584,7 +601,7 @@ def _cancel_changes(snap: Snapshot, ok: DataFrame, outcomes: DataFrame) -> Cance
     users = (snap.users.join(refunds, "user_id", "left")
              .withColumn("credit_balance", F.when(F.col("_r").isNull(), F.col("credit_balance"))
                          .otherwise((F.coalesce("credit_balance", F.lit(0)) + F.col("_r"))
-                                    .cast("decimal(10,2)")))
+                                    .cast(WALLET)))
              .select(*snap.users.columns))
     pays = dense_number(with_base(ok, snap.payments, "payment_id", "_base"),
                         ["seq"], "payment_id", F.col("_base")).drop("_base")
@@ -593,7 +610,10 @@ def _cancel_changes(snap: Snapshot, ok: DataFrame, outcomes: DataFrame) -> Cance
         F.lit("Refund").alias("payment_type"), F.lit("UserCredit").alias("payment_method"),
         F.lit("Completed").alias("status"), F.lit(None).cast("string").alias("transaction_reference"),
         F.col("ts").alias("created_at"))
-    return CancelResult(outcomes, tickets, snap.payments.unionByName(new_payments), trips, users)
+    return CancelResult(outcomes, cancel_tickets(snap.tickets, ok),
+                        snap.payments.unionByName(new_payments), trips, users,
+                        added={"payments": new_payments},
+                        changed={"tickets": cancel_tickets(snap.tickets, ok, "inner")})
 
 
 # --------------------------------------------------------------------------
@@ -630,6 +650,7 @@ class TopupResult:
     outcomes: DataFrame
     payments: DataFrame
     users: DataFrame
+    added: dict[str, DataFrame] = field(default_factory=dict)  # new rows alone, by table
 
 
 def apply_topups(snap: Snapshot, requests: DataFrame) -> TopupResult:
@@ -652,9 +673,10 @@ def _topup_changes(snap: Snapshot, ok: DataFrame, outcomes: DataFrame) -> TopupR
     users = (snap.users.join(credit, "user_id", "left")
              .withColumn("credit_balance", F.when(F.col("_c").isNull(), F.col("credit_balance"))
                          .otherwise((F.coalesce("credit_balance", F.lit(0)) + F.col("_c"))
-                                    .cast("decimal(10,2)")))
+                                    .cast(WALLET)))
              .select(*snap.users.columns))
-    return TopupResult(outcomes, snap.payments.unionByName(new_payments), users)
+    return TopupResult(outcomes, snap.payments.unionByName(new_payments), users,
+                       added={"payments": new_payments})
 
 
 APPLY_TOPUPS_SQL = r"""

@@ -69,7 +69,7 @@ JOIN cities ac ON t.arrival_city_id = ac.city_id
 """
 
 
-def bookable_trips(snap: Snapshot) -> DataFrame:
+def bookable_trips(snap: Snapshot, since: dt.date | None = None) -> DataFrame:
     """Trips a search offers: Active, seats left, carrier active; with the
     carrier's name.
 
@@ -78,7 +78,7 @@ def bookable_trips(snap: Snapshot) -> DataFrame:
     active_companies = snap.companies.filter(is_true("is_active")).select(
         "company_id", "company_name")
     buses = snap.buses.select("bus_id", "company_id")
-    return (snap.trips
+    return ((snap.trips if since is None else snap.since("trips", since))
             .filter((F.col("status") == "Active") & (F.col("available_seats") > 0))
             .join(buses, "bus_id")
             .join(active_companies, "company_id"))
@@ -87,7 +87,7 @@ def bookable_trips(snap: Snapshot) -> DataFrame:
 def search_all_routes(snap: Snapshot, as_of: dt.date) -> DataFrame:
     """One search per route and date from ``as_of`` on: all bookable trips,
     ranked by departure time within each route and day."""
-    trips = bookable_trips(snap).filter(F.col("departure_date") >= F.lit(as_of))
+    trips = bookable_trips(snap, since=as_of)
     w = (Window.partitionBy("departure_city_id", "arrival_city_id", "departure_date")
          .orderBy("departure_time", "trip_id"))
     return trips.select(
@@ -197,10 +197,9 @@ WHERE s.dep IS NOT NULL AND s.arr IS NOT NULL AND s.d IS NOT NULL AND s.d >= s.t
 
 def next_departures(snap: Snapshot, as_of: dt.datetime, k: int = 5) -> DataFrame:
     """The next ``k`` bookable departures of every directed route."""
-    # The plain date filter is what reaches the scan.
-    trips = bookable_trips(snap).filter(
-        (F.col("departure_date") >= F.lit(as_of.date()))
-        & (departure_ts("departure_date", "departure_time") >= F.lit(as_of)))
+    # The day is what reaches the scan; the time of day is computed.
+    trips = bookable_trips(snap, since=as_of.date()).filter(
+        departure_ts("departure_date", "departure_time") >= F.lit(as_of))
     ranked = top_k_per_group(
         trips.select("departure_city_id", "arrival_city_id", "trip_id",
                      "departure_date", "departure_time", "price"),
@@ -229,7 +228,7 @@ SELECT * FROM r WHERE rank <= 5
 
 def route_fare_summary(snap: Snapshot, as_of: dt.date) -> DataFrame:
     """Bookable supply per route and departure day: trips, fares, free seats."""
-    trips = bookable_trips(snap).filter(F.col("departure_date") >= F.lit(as_of))
+    trips = bookable_trips(snap, since=as_of)
     return (trips.groupBy("departure_city_id", "arrival_city_id", "departure_date")
             .agg(F.count(F.lit(1)).alias("trip_count"),
                  F.min("price").alias("min_price"),

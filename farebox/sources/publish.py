@@ -15,16 +15,16 @@ from farebox.functions.expressions import (
     clock_text, date_text, duration_text, money_text)
 from farebox.operators.listings import AMENITIES, trip_catalog
 from farebox.sources import sinks
-from farebox.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
-from farebox.sources.tables import Snapshot, read_table, table_path
+from farebox.sources.schemas import MONTH_DATES, SCHEMAS, SNAPSHOT_TABLES
+from farebox.sources.tables import Snapshot
 
 NULL_PARTITION = "__null__"
 
-# Monthly layout of the growing tables: (table, date column, sort columns).
+# Sort columns of the growing tables, which are laid out by month.
 MONTHLY_LAYOUT = {
-    "trips": ("departure_date", ("departure_city_id", "arrival_city_id", "departure_date")),
-    "tickets": ("purchase_date", ("user_id", "purchase_date")),
-    "payments": ("created_at", ("user_id", "created_at")),
+    "trips": ("departure_city_id", "arrival_city_id", "departure_date"),
+    "tickets": ("user_id", "purchase_date"),
+    "payments": ("user_id", "created_at"),
 }
 UNPARTITIONED_LAYOUT = {
     "users": ("email",),
@@ -44,10 +44,9 @@ def load_snapshot(spark: SparkSession, source: str, folder: str,
                   fmt: str = "parquet") -> DataFrame:
     """Read the eleven snapshot tables with their declared schemas, write the
     typed snapshot to ``folder`` and publish it; return per-table row and
-    column counts of what was written."""
-    typed = {name: read_table(spark, table_path(source, name, fmt), name, fmt)
-             for name in SNAPSHOT_TABLES}
-    sinks.write_snapshot(spark, typed, folder)
+    column counts of what was written. Tables that many batches have added to
+    are so brought together again."""
+    sinks.write_snapshot(spark, Snapshot.open(spark, source, fmt).tables(), folder)
     written = Snapshot.open(spark, folder)
     return _counts({name: written[name] for name in SNAPSHOT_TABLES})
 
@@ -56,35 +55,42 @@ def part_month(c: str) -> F.Column:
     return F.coalesce(F.date_format(F.col(c), "yyyy-MM"), F.lit(NULL_PARTITION))
 
 
+def _month_counts(name: str, df: DataFrame) -> DataFrame:
+    return df.groupBy("part_month").agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), "part_month", "row_count")
+
+
 def write_partitioned_snapshot(spark: SparkSession, snap: Snapshot, folder: str,
                                files_per_month: int = 4) -> DataFrame:
     """Write trips, tickets and payments partitioned by month (range
     partitioned within a month, so a busy month is written by several tasks,
     each file sorted for its access path), users and ticket_seats sorted but
-    unpartitioned; publish the folder; return rows per table and partition
-    as read back."""
+    unpartitioned; the other tables stay where they are. The folder is
+    published once it has as many rows of each table and month as ``snap``;
+    these counts are returned."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for name, (date_col, sort_cols) in MONTHLY_LAYOUT.items():
-        df = snap[name].withColumn("part_month", part_month(date_col))
-        laid = (df.repartitionByRange(tasks * files_per_month, "part_month", *sort_cols)
-                .sortWithinPartitions("part_month", *sort_cols))
-        sinks.write_table(laid, os.path.join(folder, f"{name}.parquet"), ["part_month"])
-    for name, sort_cols in UNPARTITIONED_LAYOUT.items():
-        laid = snap[name].repartitionByRange(tasks, *sort_cols).sortWithinPartitions(*sort_cols)
-        sinks.write_table(laid, os.path.join(folder, f"{name}.parquet"))
+    laid_out = {**MONTHLY_LAYOUT, **UNPARTITIONED_LAYOUT}
+    sinks.begin(spark, folder, {n: snap.parts(n) for n in SNAPSHOT_TABLES if n not in laid_out})
+    expected, found = [], []
+    for name, sort_cols in laid_out.items():
+        path = os.path.join(folder, f"{name}.parquet")
+        if name in MONTHLY_LAYOUT:
+            df = snap[name].withColumn("part_month", part_month(MONTH_DATES[name]))
+            laid = (df.repartitionByRange(tasks * files_per_month, "part_month", *sort_cols)
+                    .sortWithinPartitions("part_month", *sort_cols))
+            sinks.write_table(laid, path, ["part_month"])
+            back = spark.read.schema(df.schema).parquet(path)
+        else:
+            df = snap[name].withColumn("part_month", F.lit(""))
+            laid = snap[name].repartitionByRange(tasks, *sort_cols).sortWithinPartitions(*sort_cols)
+            sinks.write_table(laid, path)
+            back = spark.read.schema(snap[name].schema).parquet(path).withColumn("part_month", F.lit(""))
+        expected.append(_month_counts(name, df))
+        found.append(_month_counts(name, back))
+    counts = reduce(DataFrame.unionByName, found)
+    sinks.check_same(reduce(DataFrame.unionByName, expected), counts, folder)
     sinks.publish(spark, folder)
-    counts = []
-    for name in MONTHLY_LAYOUT:
-        schema = T.StructType(SCHEMAS[name].fields + [T.StructField("part_month", T.StringType())])
-        back = spark.read.schema(schema).parquet(os.path.join(folder, f"{name}.parquet"))
-        counts.append(back.groupBy("part_month").agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "part_month", "row_count"))
-    for name in UNPARTITIONED_LAYOUT:
-        back = spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
-        counts.append(back.groupBy().agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), F.lit("").alias("part_month"),
-                              "row_count"))
-    return reduce(lambda a, b: a.unionByName(b), counts)
+    return counts
 
 
 WRITE_SNAPSHOT_SQL = """
@@ -109,14 +115,15 @@ def catalog_json(snap: Snapshot) -> DataFrame:
 
 
 def export_json(spark: SparkSession, snap: Snapshot, folder: str) -> DataFrame:
-    """Write the catalog as one JSON-lines folder and return the lines as
-    written, keyed by trip."""
+    """Write the catalog as one JSON-lines folder, publish it if it reads back
+    as the catalog, and return the lines as written, keyed by trip."""
     lines = catalog_json(snap)
     lines.select("json").write.mode("errorifexists").text(folder)
-    back = spark.read.text(folder)
-    schema = "trip_id long"
-    return back.select(F.from_json("value", schema)["trip_id"].alias("trip_id"),
-                       F.col("value").alias("json"))
+    back = spark.read.text(folder).select(
+        F.from_json("value", "trip_id long")["trip_id"].alias("trip_id"), F.col("value").alias("json"))
+    sinks.check_same(lines, back, folder)
+    sinks.publish(spark, folder)
+    return back
 
 
 def timetable(snap: Snapshot) -> DataFrame:

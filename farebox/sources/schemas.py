@@ -98,6 +98,9 @@ SNAPSHOT_TABLES = (
     "cities", "companies", "users", "buses", "seats", "trips", "coupons",
     "user_coupons", "tickets", "ticket_seats", "payments")
 
+# The dates by which the growing tables are laid out in months.
+MONTH_DATES = {"trips": "departure_date", "tickets": "purchase_date", "payments": "created_at"}
+
 # Declared defaults, used only when a file lacks the column.
 DEFAULTS: dict[str, dict[str, object]] = {
     "cities": {"is_active": True},

@@ -1,19 +1,23 @@
 """Writing snapshots and results.
 
 A new snapshot is written to a folder of its own, one Parquet folder per
-table, and published by a completion marker written last. Readers only
-trust folders carrying the marker, so a job stopped half-way leaves nothing
-that looks complete, and a rerun writes to another new folder.
+table. It begins with a manifest and is published by a completion marker
+written last. A folder with the one but not the other is refused by readers,
+so a job stopped half-way leaves nothing that looks complete, and a rerun
+writes to another new folder.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.sources.schemas import SCHEMAS
+from farebox.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
+from farebox.sources.tables import Parts, Snapshot
 
 PUBLISHED = "_published"
 
@@ -46,36 +50,71 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def check_same(expected: DataFrame, found: DataFrame, what: str) -> None:
+    """Fail unless both have as many rows and the same sum of row hashes."""
+    def digest(df: DataFrame):
+        hashes = F.xxhash64(*df.columns).cast("decimal(38,0)")
+        return df.agg(F.count(F.lit(1)), F.sum(hashes)).first()
+
+    if digest(expected) != digest(found):
+        raise ValueError(f"{what} does not read back as it was written; it is not published")
+
+
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "table_name string, part string, location string"
+
+
+def begin(spark: SparkSession, folder: str, elsewhere: Mapping[str, Parts]) -> None:
+    """Start a snapshot folder with its manifest: the tables that lie, wholly
+    or in part, outside their usual place in the folder."""
+    rows = [(name, part, location) for name, parts in sorted(elsewhere.items())
+            for part, locations in (("whole", (parts.whole,)), ("added", parts.added),
+                                    ("changed", parts.changed))
+            for location in locations]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
+        .write.mode("errorifexists").json(os.path.join(folder, MANIFEST))
 
 
 def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str,
-                   extra: Mapping[str, DataFrame] | None = None,
-                   unchanged: Mapping[str, str] | None = None) -> str:
-    """Write every table of a snapshot (with its declared column order) and
-    any extra results, then publish the folder.
-
-    ``unchanged`` maps tables that are not rewritten to the location they
-    are read from; the folder's manifest points readers there, so a batch
-    that touches two tables writes two tables.
+                   extra: Mapping[str, DataFrame] | None = None, base: Snapshot | None = None,
+                   added: Mapping[str, DataFrame] | None = None,
+                   changed: Mapping[str, DataFrame] | None = None) -> str:
+    """Write a snapshot and any extra results, then publish the folder.
+
+    ``tables`` are written whole, with their declared column order. Every
+    other table stays where it lies in ``base``, the snapshot that a batch was
+    applied to; only the rows ``added`` to it and ``changed`` in it are
+    written.
     """
-    for name, df in tables.items():
+    parts = {} if base is None else {n: base.parts(n) for n in SNAPSHOT_TABLES if n not in tables}
+    rows = {f"{name}.parquet": (name, df) for name, df in tables.items()}
+    for kind, frames in (("added", added or {}), ("changed", changed or {})):
+        for name, df in frames.items():
+            # These are read beside the whole table, so they have its exact types.
+            rows[f"{name}_{kind}.parquet"] = (name, df.select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]]))
+            places = (*getattr(parts[name], kind), os.path.join(folder, f"{name}_{kind}.parquet"))
+            parts[name] = replace(parts[name], **{kind: places})
+    begin(spark, folder, parts)
+    for place, (name, df) in rows.items():
         cols = SCHEMAS[name].fieldNames() if name in SCHEMAS else df.columns
-        write_table(df.select(*cols), os.path.join(folder, f"{name}.parquet"))
+        write_table(df.select(*cols), os.path.join(folder, place))
     for name, df in (extra or {}).items():
         write_table(df, os.path.join(folder, name))
-    if unchanged:
-        rows = sorted(unchanged.items())
-        spark.createDataFrame(rows, "table_name string, location string").coalesce(1) \
-            .write.mode("errorifexists").json(os.path.join(folder, MANIFEST))
     publish(spark, folder)
     return folder
 
 
-def read_manifest(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Tables of a snapshot folder that live elsewhere (a handful of rows)."""
+def read_manifest(spark: SparkSession, folder: str) -> dict[str, Parts]:
+    """The tables of a snapshot folder that lie elsewhere: a few rows for
+    each batch since the tables were last written whole."""
     path = os.path.join(folder, MANIFEST)
     if not exists(spark, path):
         return {}
-    rows = spark.read.schema("table_name string, location string").json(path).collect()
-    return {r["table_name"]: r["location"] for r in rows}
+    if not is_published(spark, folder):
+        raise ValueError(f"{folder} holds an unfinished snapshot")
+    found: dict[str, dict[str, list[str]]] = {}
+    for row in spark.read.schema(MANIFEST_SCHEMA).json(path).collect():
+        found.setdefault(row["table_name"], {}).setdefault(row["part"], []).append(row["location"])
+    return {name: Parts(kinds["whole"][0], tuple(kinds.get("added", ())), tuple(kinds.get("changed", ())))
+            for name, kinds in found.items()}

@@ -5,18 +5,23 @@ read with their declared schema; columns a file lacks are filled with the
 declared default, explicit nulls are kept. Loading is lazy: a table is only
 planned when a job asks for it, so column pruning and filter pushdown reach
 the Parquet scan.
+
+A table may lie in several folders: as once written whole, rows added by later
+batches, and rows they changed. So a batch writes its own rows, not the table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.sources.schemas import DEFAULTS, SCHEMAS, SNAPSHOT_TABLES
+from farebox.sources.schemas import DEFAULTS, MONTH_DATES, SCHEMAS, SNAPSHOT_TABLES
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -35,14 +40,30 @@ def stream_path(root: str, name: str) -> str:
     return path
 
 
+def _stored(field: T.StructField, present: T.StructType | None) -> T.StructField:
+    """The declared field, or the file's own if that holds larger amounts."""
+    kept = present[field.name].dataType if present is not None else field.dataType
+    wider = (isinstance(kept, T.DecimalType) and isinstance(field.dataType, T.DecimalType)
+             and kept.scale == field.dataType.scale and kept.precision > field.dataType.precision)
+    return T.StructField(field.name, kept if wider else field.dataType, True)
+
+
 def read_table(spark: SparkSession, path: str, name: str,
-               fmt: str = "parquet") -> DataFrame:
-    """Read one table with its declared schema, filling absent columns."""
+               fmt: str = "parquet", since: dt.date | None = None) -> DataFrame:
+    """Read one table with its declared schema, filling absent columns.
+
+    ``since`` keeps the rows dated that day or later; of a table written by
+    month, only those months are read.
+    """
     schema = SCHEMAS[name]
     present = spark.read.format(fmt).load(path).schema if fmt == "parquet" else None
     present_names = set(present.fieldNames()) if present is not None else set(schema.fieldNames())
-    read_schema = T.StructType([f for f in schema.fields if f.name in present_names])
+    read_schema = T.StructType([_stored(f, present) for f in schema.fields if f.name in present_names])
     df = spark.read.format(fmt).schema(read_schema).load(path)
+    if since is not None:
+        if "part_month" in df.columns:
+            df = df.filter(F.col("part_month") >= since.strftime("%Y-%m"))
+        df = df.filter(F.col(MONTH_DATES[name]) >= F.lit(since))
     defaults = DEFAULTS.get(name, {})
     cols = []
     for field in schema.fields:
@@ -54,6 +75,33 @@ def read_table(spark: SparkSession, path: str, name: str,
     return df.select(*cols)
 
 
+@dataclass(frozen=True)
+class Parts:
+    """The folders of one table: the ``whole`` table as once written, rows
+    ``added`` since, and rows ``changed`` since, which replace those of the
+    same id. A row is changed once at most, as a ticket is cancelled once."""
+
+    whole: str
+    added: tuple[str, ...] = ()
+    changed: tuple[str, ...] = ()
+
+
+def read_parts(spark: SparkSession, parts: Parts, name: str, fmt: str = "parquet",
+               since: dt.date | None = None) -> DataFrame:
+    """Read a table from all its folders."""
+    def later(paths: tuple[str, ...]) -> DataFrame:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        return rows if since is None else rows.filter(F.col(MONTH_DATES[name]) >= F.lit(since))
+
+    rows = read_table(spark, parts.whole, name, fmt, since)
+    if parts.added:
+        rows = rows.unionByName(later(parts.added))
+    if parts.changed:
+        key, changed = SCHEMAS[name].fieldNames()[0], later(parts.changed)
+        rows = rows.join(changed.select(key), key, "left_anti").unionByName(changed)
+    return rows
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """The booking tables of one snapshot, loaded on first use."""
 
@@ -64,24 +112,33 @@ class Snapshot(Mapping[str, DataFrame]):
         self.root = root
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._locations: dict[str, str] = {}
+        self._parts: dict[str, Parts] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Snapshot":
+        """The snapshot in folder ``root``. One that this library began to
+        write but did not finish is refused."""
         from farebox.sources.sinks import read_manifest
         snap = cls(spark, root=root, fmt=fmt)
-        snap._locations = read_manifest(spark, root)
+        snap._parts = read_manifest(spark, root)
         return snap
 
-    def location(self, name: str) -> str:
+    def parts(self, name: str) -> Parts:
         """Where table ``name`` of this snapshot is read from."""
-        return self._locations.get(name) or table_path(self.root, name, self.fmt)
+        return self._parts.get(name) or Parts(table_path(self.root, name, self.fmt))
+
+    def since(self, name: str, day: dt.date) -> DataFrame:
+        """Rows of a dated table from ``day`` on, reading only their months
+        where the table is laid out by month."""
+        if name in self._frames or self.root is None:
+            return self[name].filter(F.col(MONTH_DATES[name]) >= F.lit(day))
+        return read_parts(self.spark, self.parts(name), name, self.fmt, day)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None or name not in SCHEMAS:
                 raise KeyError(name)
-            self._frames[name] = read_table(self.spark, self.location(name), name, self.fmt)
+            self._frames[name] = read_parts(self.spark, self.parts(name), name, self.fmt)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -102,7 +159,7 @@ class Snapshot(Mapping[str, DataFrame]):
         merged = {n: self[n] for n in self._frames}
         merged.update(frames)
         snap = Snapshot(self.spark, root=self.root, frames=merged, fmt=self.fmt)
-        snap._locations = dict(self._locations)
+        snap._parts = dict(self._parts)
         return snap
 
     def tables(self, names: Iterable[str] = SNAPSHOT_TABLES) -> dict[str, DataFrame]:
