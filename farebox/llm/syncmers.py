@@ -3,7 +3,7 @@
 A run of ``K`` words is an anchor when its smallest word hash stands at one
 of its ends. Whether it is depends on the run alone, so an unchanged passage
 keeps its anchors wherever it stands, unlike with sampling by position or by
-window. A fingerprint holds a text's anchors with the smallest hashes.
+window. A fingerprint holds all anchors of a text with their word positions.
 """
 
 from __future__ import annotations
@@ -14,46 +14,47 @@ from pyspark.sql import functions as F
 from farebox.llm.corpus import SPACES, text_of, written
 
 K = 3
-SKETCH = 128  # anchors in a fingerprint
 BLOCK = 2048  # documents sorted together when neighbours are looked up
 
 
-def anchors(text: Column) -> Column:
-    """Hashes of a text's anchors, in order. A text of fewer than ``K`` words
-    has one anchor, all its words; one without words has none."""
+def fingerprint(text: Column) -> Column:
+    """A text's anchors in order: array of ``word``, the position of the run's
+    first word from 0, and ``anchor``, the run's hash. A text of fewer than
+    ``K`` words has one anchor, all its words; one without words has none."""
     words = F.filter(F.split(F.lower(text), SPACES), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
 
-    def anchor(all_hashes: Column) -> Column:
+    def mark(word: Column, anchor: Column) -> Column:
+        return F.struct(word.cast("int").alias("word"), anchor.alias("anchor"))
+
+    def anchors(all_hashes: Column) -> Column:
         def at(first: Column, i: Column) -> Column:
             inner = [F.get(all_hashes, i + step) for step in range(1, K - 1)]
             last = F.get(all_hashes, i + (K - 1))
             smallest = F.least(first, last)
             return F.when(last.isNotNull() & (smallest <= F.least(smallest, *inner)),
-                          F.xxhash64(first, *inner, last))
+                          mark(i, F.xxhash64(first, *inner, last)))
         return F.when(F.size(all_hashes) >= K, F.filter(
             F.transform(all_hashes, at), lambda a: a.isNotNull())) \
-            .when(F.size(all_hashes) > 0, F.array(F.xxhash64(all_hashes))) \
-            .otherwise(F.array().cast("array<bigint>"))
-    return F.transform(F.array(hashes), anchor)[0]
-
-
-def fingerprint(text: Column) -> Column:
-    """The ``SKETCH`` smallest distinct anchors, ascending."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text))), 1, SKETCH)
+            .when(F.size(all_hashes) > 0, F.array(mark(F.lit(0), F.xxhash64(all_hashes)))) \
+            .otherwise(F.array().cast("array<struct<word:int,anchor:bigint>>"))
+    return F.transform(F.array(hashes), anchors)[0]
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two texts have in common, 0 to 1: of
-    the smallest anchors of both together, how many are in both. Two texts
-    without words are alike."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+    """Share of the different anchors of two fingerprints that are in both, 0
+    to 1. Two texts without words are alike."""
+    def share(x: Column) -> Column:
+        common = F.size(F.array_intersect(x["a"], x["b"]))
+        every = F.size(F.array_union(x["a"], x["b"]))
+        return F.when(every == 0, 1.0).otherwise(common / every)
+    return F.transform(F.array(F.struct(a["anchor"].alias("a"), b["anchor"].alias("b"))), share)[0]
 
 
 def as_text(marks: Column) -> Column:
-    return F.lower(F.array_join(F.transform(marks, lambda m: F.hex(m)), " "))
+    """Anchors as ``hash:word`` with spaces between, hashes in hexadecimal."""
+    return F.lower(F.array_join(F.transform(
+        marks, lambda m: F.concat(F.hex(m["anchor"]), F.lit(":"), m["word"].cast("string"))), " "))
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -193,6 +193,21 @@ def test_fingerprints_follow_neighbours_and_edits(spark):
     assert 0.2 < rows[1]["near_edited"] < 0.5 and rows[1]["near_next"] == 0
 
 
+def test_fingerprints_keep_every_anchor_of_long_texts(spark):
+    shared = " ".join(f"s{i}" for i in range(50))
+    texts = [" ".join([*(f"{c}{i}" for i in range(3000)), shared]) for c in "ab"]
+    rows = {r["doc_id"]: r for r in syncmers.compare_with_edits(table(spark, texts)).collect()}
+    marks = []
+    for i, text in enumerate(texts):
+        hashes = [xxhash.xxh64_intdigest(w, 42) for w in text.split()]
+        hashes = [h - (h >> 63 << 64) for h in hashes]
+        runs = [j for j in range(len(hashes) - 2) if min(hashes[j:j + 3]) != hashes[j + 1]]
+        assert [m["word"] for m in rows[i]["fingerprint"]] == runs
+        marks.append({m["anchor"] for m in rows[i]["fingerprint"]})
+    assert len(marks[0] & marks[1]) > 20
+    assert rows[0]["near_next"] == pytest.approx(len(marks[0] & marks[1]) / len(marks[0] | marks[1]))
+
+
 def test_quality_is_learned_from_other_documents(spark):
     pick = random.Random(3)
     good = [" ".join(pick.choices(["river", "Stone", "walks", "home."], k=pick.randint(1, 60))) for _ in range(150)]
