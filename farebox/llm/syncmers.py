@@ -15,6 +15,7 @@ from farebox.llm.corpus import SPACES, text_of, written
 
 K = 3
 BLOCK = 2048  # documents sorted together when neighbours are looked up
+RANGES = 4096  # most ranges of ids; beyond RANGES * BLOCK documents, ranges grow
 
 
 def fingerprint(text: Column) -> Column:
@@ -57,32 +58,52 @@ def as_text(marks: Column) -> Column:
         marks, lambda m: F.concat(F.hex(m["anchor"]), F.lit(":"), m["word"].cast("string"))), " "))
 
 
+def id_ranges(docs: DataFrame) -> Column:
+    """Number of the range that a row of ``doc_id`` and ``text`` is sorted in,
+    higher for higher ids and negative for null ids.
+
+    Borders are quantiles of the ids, so ranges hold about equally many rows
+    however ids are spread. An id that fills several ranges, and null, is dealt
+    over them by its texts.
+    """
+    total, nulls = docs.agg(F.count("*"), F.count_if(F.col("doc_id").isNull())).first()
+    parts = min(RANGES, (total - nulls) // BLOCK + 1)
+    borders = []
+    if parts > 1:
+        shares = ",".join(f"{i / parts!r}D" for i in range(1, parts))
+        borders = docs.agg(F.expr(f"percentile_approx(doc_id, array({shares}), {10 * RANGES})")).first()[0]
+    known = F.expr(f"cast(array({','.join(f'{border}L' for border in borders)}) as array<bigint>)")
+    spread = F.xxhash64("text")
+    below = F.size(F.filter(known, lambda border: border < F.col("doc_id")))
+    equal = F.size(F.filter(known, lambda border: border == F.col("doc_id")))
+    return F.when(F.col("doc_id").isNull(), -1 - F.pmod(spread, F.lit(min(RANGES, nulls // BLOCK + 1)))) \
+        .otherwise(below + F.pmod(spread, equal + 1)).cast("long")
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``, the text of the next document in
-    descending ``doc_id`` order (null ids last, equal ids by text); after the
-    last comes the first.
+    descending ``doc_id`` order (null ids last, equal ids by text within a
+    range); after the last comes the first.
 
     Documents are sorted in ranges of ids, about ``BLOCK`` each. Only the
     first document of each range is carried over to the range before it.
     """
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    width = max(1.0, (high - low + 1) * BLOCK / max(count, 1))
-    block = F.coalesce(F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)), F.lit(-1)).cast("long")
+    rows = text_of(docs)
+    rows = rows.withColumn("block", id_ranges(rows))
     # One small row for each range; the range that follows holds lower ids.
     ring = Window.orderBy(F.col("first_block").desc())
     every = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     firsts = written(
-        docs.groupBy(block.alias("first_block")).agg(F.max("doc_id").alias("first_id"))
-        .select("first_id", F.coalesce(F.lag("first_block").over(ring),
-                                       F.last("first_block").over(every)).alias("block")), "id-ranges")
-    rows = text_of(docs)
-    carried = (rows.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")))
-               .groupBy("block").agg(F.min("text").alias("text"))
+        rows.groupBy(F.col("block").alias("first_block")).agg(F.max("doc_id").alias("first_id"))
+        .select("first_block", "first_id", F.coalesce(
+            F.lag("first_block").over(ring), F.last("first_block").over(every)).alias("before")), "id-ranges")
+    carried = (rows.join(firsts, (F.col("block") == F.col("first_block"))
+                         & F.col("doc_id").eqNullSafe(F.col("first_id")))
+               .groupBy("before").agg(F.min("text").alias("text"))
                .select(F.lit(None).cast(rows.schema["doc_id"].dataType).alias("doc_id"), "text",
-                       "block", F.lit(True).alias("carried")))
+                       F.col("before").alias("block"), F.lit(True).alias("carried")))
     order = Window.partitionBy("block").orderBy("carried", F.col("doc_id").desc_nulls_last(), "text")
-    return (rows.withColumn("block", block).withColumn("carried", F.lit(False)).unionByName(carried)
+    return (rows.withColumn("carried", F.lit(False)).unionByName(carried)
             .withColumn("next_text", F.lead("text").over(order))
             .filter(~F.col("carried")).select("doc_id", "text", "next_text"))
 

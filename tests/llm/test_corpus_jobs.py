@@ -208,6 +208,23 @@ def test_fingerprints_keep_every_anchor_of_long_texts(spark):
     assert rows[0]["near_next"] == pytest.approx(len(marks[0] & marks[1]) / len(marks[0] | marks[1]))
 
 
+def test_neighbours_are_sorted_in_ranges_of_like_size(spark, monkeypatch):
+    monkeypatch.setattr(syncmers, "BLOCK", 50)
+    ids = [*range(600), 10 ** 12, *[700] * 300, *[None] * 300]
+    docs = table(spark, [f"t{i:04}" for i in range(len(ids))], ids=ids)
+    sizes = docs.groupBy(syncmers.id_ranges(docs)).count().collect()
+    assert max(r["count"] for r in sizes) < 150
+    rows = syncmers.with_next(docs).collect()
+    after = {r["text"]: r["next_text"] for r in rows}
+    assert len(rows) == len(after) == len(set(after.values())) == len(ids)
+    assert all(after[f"t{i:04}"] == f"t{i - 1:04}" for i in range(1, 600))
+    walk = ["t0600"]
+    while len(walk) < len(ids):
+        walk.append(after[walk[-1]])
+    order = [ids[int(text[1:])] for text in walk]
+    assert order == sorted(order, key=lambda i: -1 if i is None else i, reverse=True)
+
+
 def test_quality_is_learned_from_other_documents(spark):
     pick = random.Random(3)
     good = [" ".join(pick.choices(["river", "Stone", "walks", "home."], k=pick.randint(1, 60))) for _ in range(150)]
