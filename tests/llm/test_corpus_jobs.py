@@ -184,6 +184,13 @@ def test_account_numbers_and_credentials_need_confirmation(spark):
         == {0: (1, 0), 1: (0, 0), 2: (0, 1), 3: (0, 0)}
 
 
+def test_account_numbers_end_at_the_length_of_their_country(spark):
+    number = "DE89 3704 0044 0532 0130 00"
+    texts = [f"IBAN {number}{after}" for after in ("", " BIC COBADEFFXXX", " 2024-01-01", " I will", ".")]
+    for row in personal_data.find_personal_data(table(spark, [*texts, f"IBAN {number}1"])).collect():
+        assert [(s["start"], s["end"]) for s in row["iban"]] == ([(5, 32)] if row["doc_id"] < 5 else [])
+
+
 def test_fingerprints_follow_neighbours_and_edits(spark):
     texts = [" ".join(f"{c}{i}" for i in range(200)) for c in "abc"] + ["", "x"]
     rows = {r["doc_id"]: r for r in syncmers.compare_with_edits(table(spark, texts)).collect()}
