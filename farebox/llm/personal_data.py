@@ -32,10 +32,13 @@ IBAN_LENGTHS = {
 IBAN = r"(?<![A-Za-z0-9])(?:" + "|".join(
     rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
     for length, countries in IBAN_LENGTHS.items()) + r")(?![A-Za-z0-9])"
-SECRET = r"(?<![A-Za-z0-9])[A-Za-z0-9_-]{32,64}+(?![A-Za-z0-9_-])"
 
-# Words that make a long random string a credential when they stand before it.
-SECRET_WORDS = r"(?i)(?:token|secret|password|passwd|api[\x20_-]?key)[\"'\x20:=]*$"
+# Words that make a random string a credential when they stand before it. It
+# may be of any length after a colon or equals sign, else it is a long one.
+SECRET_NAMES = r"(?i:token|secret|password|passwd|api[\x20_-]?key)"
+SECRET_WORDS = SECRET_NAMES + r"[\"'\x20:=]*$"
+SECRET = (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?:[A-Za-z0-9_-]{32,}+|(?<="
+          + SECRET_NAMES + r"[\"'\x20]{0,4}[:=][\"'\x20:=]{0,8})[A-Za-z0-9_-]++)")
 CONTEXT = 24
 
 

@@ -191,6 +191,16 @@ def test_account_numbers_end_at_the_length_of_their_country(spark):
         assert [(s["start"], s["end"]) for s in row["iban"]] == ([(5, 32)] if row["doc_id"] < 5 else [])
 
 
+def test_credentials_of_any_length(spark):
+    # Made-up credentials.
+    values = ["hunter2", "a1" * 20, "b2" * 60]
+    texts = [f'{name}{value}"' for value in values for name in ('token = "', '"API_KEY": "', "commit ")]
+    for row in personal_data.find_personal_data(table(spark, texts)).collect():
+        text = texts[row["doc_id"]]
+        assert [text[s["start"]:s["end"]] for s in row["secret"]] \
+            == ([] if text.startswith("commit") else [values[row["doc_id"] // 3]])
+
+
 def test_fingerprints_follow_neighbours_and_edits(spark):
     texts = [" ".join(f"{c}{i}" for i in range(200)) for c in "abc"] + ["", "x"]
     rows = {r["doc_id"]: r for r in syncmers.compare_with_edits(table(spark, texts)).collect()}
