@@ -38,6 +38,34 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {terms} 4.0 International License.")
+      for code, terms in (("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    *((code, f"This work is licensed under the GNU {name} General Public License, version {version}.")
+      for code, name, version in (("LGPL-2.1", "Lesser", "2.1"), ("LGPL-3.0", "Lesser", "3"),
+                                  ("AGPL-3.0", "Affero", "3"))),
+    *((code, f"This program is free software: you can redistribute it and/or modify it under the terms of the "
+             f"GNU {name} General Public License as published by the Free Software Foundation, either version 3 "
+             "of the License, or (at your option) any later version.")
+      for code, name in (("LGPL", "Lesser"), ("AGPL", "Affero"))),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "This project is licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work."),
+    ("Unlicense", "Released under the Unlicense."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "Licensed under the Eclipse Public License, Version 2.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
 )
 SIMILAR = 0.8
 

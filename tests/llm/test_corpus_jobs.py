@@ -261,6 +261,15 @@ def test_license_notices(spark):
     assert {(r["doc_id"], r["license"]) for r in rows} == {(0, "MIT"), (2, "MIT")}
 
 
+def test_related_licenses_are_told_apart(spark):
+    texts = {f"This work is licensed under the GNU {name}General Public License, version 3.": code
+             for name, code in (("", "GPL-3.0"), ("Lesser ", "LGPL-3.0"), ("Affero ", "AGPL-3.0"))}
+    texts |= {"Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Released under the ISC License.": "ISC",
+              "This is free and unencumbered software released into the public domain.": "Unlicense"}
+    rows = licenses.find_licenses(table(spark, list(texts))).collect()
+    assert {r["doc_id"]: r["license"] for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_odd_and_empty_tables_give_defined_results(spark, odd_rows):
     labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, quality int")
     for docs, n in ((odd_rows, 6), (odd_rows.limit(0), 0)):
