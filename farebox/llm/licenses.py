@@ -2,11 +2,14 @@
 
 Every line and every paragraph is compared with licence templates by the Dice
 coefficient of their sets of word pairs. The sizes of two sets bound their
-coefficient, so only templates of a similar length are compared at all.
+coefficient, so only templates of a similar length are compared at all. What
+no line or paragraph explains is searched for notices among other words, in
+windows of each template's length.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -83,10 +86,60 @@ def word_pairs(passage: Column) -> Column:
         lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))))[0]
 
 
+def notices_within(words: Column, known: list[tuple[str, str]], similar: float) -> Column:
+    """Notices among other words: array of ``passage`` and ``match``, the best
+    of windows that overlap (ties: the longer, then the earlier template)."""
+    # A set with a coefficient of at least s holds this share of a template.
+    share = similar / (2 - similar)
+    table = F.array(*[F.struct(
+        F.lit(-i).alias("place"), F.lit(name).alias("license"),
+        F.lit(len(re.sub(r"[\W_]+", " ", text.lower()).split())).alias("length"),
+        F.lit(math.ceil(share * len(template_pairs(text)) - 1e-9)).alias("least"),
+        F.array(*map(F.lit, template_pairs(text))).alias("pairs")) for i, (name, text) in enumerate(known)])
+    every = F.array(*map(F.lit, sorted({pair for _, text in known for pair in template_pairs(text)})))
+
+    def windows(x: Column) -> Column:
+        def of_template(t: Column) -> Column:
+            places = F.filter(F.transform(x["pairs"], lambda pair, i: F.when(
+                F.array_contains(t["pairs"], pair), i)), lambda i: i.isNotNull())
+
+            def measured(hits: Column) -> Column:
+                # Enough of the template's pairs must lie within one window.
+                starts = F.filter(hits, lambda start, i: F.coalesce(
+                    F.get(hits, i + t["least"] - 1) - start < t["length"] - 1, F.lit(False)))
+
+                def window(start: Column) -> Column:
+                    own = F.array_distinct(F.slice(x["pairs"], start + 1, t["length"] - 1))
+                    dice = 2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + F.size(t["pairs"]))
+                    return F.struct(dice.alias("similarity"), t["length"].alias("length"), t["place"].alias("place"),
+                                    (-start).alias("start"), t["license"].alias("license"))
+                return F.filter(F.transform(starts, window), lambda w: w["similarity"] >= similar)
+            return F.transform(F.array(places), measured)[0]
+        possible = F.filter(table, lambda t: (F.size(x["common"]) >= t["least"])
+                            & (F.size(F.array_intersect(t["pairs"], x["common"])) >= t["least"]))
+        return F.sort_array(F.flatten(F.transform(possible, of_template)), asc=False)
+
+    kind = "array<struct<similarity:double,length:int,place:int,start:int,license:string>>"
+
+    def apart(kept: Column, w: Column) -> Column:
+        overlaps = F.exists(kept, lambda k: (-k["start"] < -w["start"] + w["length"])
+                            & (-w["start"] < -k["start"] + k["length"]))
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, w))
+
+    pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.coalesce(F.get(words, i + 1), F.lit(""))))
+    found = F.transform(F.array(pairs), lambda p: F.struct(
+        p.alias("pairs"), F.array_intersect(p, every).alias("common")))
+    best = F.transform(found, lambda x: F.aggregate(windows(x).cast(kind), F.array().cast(kind), apart))[0]
+    return F.transform(best, lambda w: F.struct(
+        F.array_join(F.slice(words, 1 - w["start"], w["length"]), " ").alias("passage"),
+        F.struct(w["similarity"], w["place"], w["license"]).alias("match")))
+
+
 def find_licenses(docs: DataFrame, templates=TEMPLATES, similar: float = SIMILAR) -> DataFrame:
     """Return ``doc_id``, ``license``, ``similarity`` and ``passage``, one row
     for each different passage that matches a template, with its best match
-    (ties: the earlier template).
+    (ties: the earlier template). Passages are lines, paragraphs and, in the
+    rest of the text, runs of words.
 
     Case, punctuation and line breaks do not count. Documents without a
     notice, null and empty texts give no row; repeated rows each give theirs.
@@ -119,6 +172,13 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, similar: float = SIMILAR
                             .alias("similarity"), t["place"], t["license"])
         return F.struct(p["passage"], F.array_max(F.transform(table, compared)).alias("match"))
 
-    found = text_of(docs).select("doc_id", F.explode(F.filter(
-        F.transform(near, best), lambda m: m["match"]["similarity"] >= similar)).alias("found"))
+    whole = text_of(docs).select("doc_id", plain.alias("plain"), F.filter(
+        F.transform(near, best), lambda m: m["match"]["similarity"] >= similar).alias("whole"))
+    # A bare "|" is no word of a normalised text, so no window matches across it.
+    joined = F.concat(F.lit(" "), F.regexp_replace("plain", r"[\x20\n]+", " "), F.lit(" "))
+    rest = F.aggregate("whole", joined, lambda text, m: F.replace(
+        text, F.concat(F.lit(" "), m["passage"], F.lit(" ")), F.lit(" | ")))
+    split = whole.select("doc_id", "whole", F.split(F.trim(F.regexp_replace(rest, r"\x20+", " ")), " ").alias("words"))
+    found = split.select("doc_id", F.explode(F.array_distinct(F.concat(
+        "whole", notices_within(F.col("words"), list(templates), similar)))).alias("found"))
     return found.select("doc_id", "found.match.license", "found.match.similarity", "found.passage")

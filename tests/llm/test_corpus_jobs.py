@@ -270,6 +270,17 @@ def test_related_licenses_are_told_apart(spark):
     assert {r["doc_id"]: r["license"] for r in rows} == dict(enumerate(texts.values()))
 
 
+def test_notices_among_other_words(spark):
+    apache = "Licensed under the Apache License, Version 2.0."
+    lesser = "This work is licensed under the GNU Lesser General Public License, version 3."
+    filler = "and so the river went on " * 40
+    rows = licenses.find_licenses(table(spark, [
+        f"Copyright 2020 Foo Inc. All rights reserved. {apache}", f"{filler}{apache} {filler}{lesser} {filler}",
+        f"{apache}\n{filler}", filler])).collect()
+    assert sorted((r["doc_id"], r["license"], r["similarity"]) for r in rows) \
+        == [(0, "Apache-2.0", 1.0), (1, "Apache-2.0", 1.0), (1, "LGPL-3.0", 1.0), (2, "Apache-2.0", 1.0)]
+
+
 def test_odd_and_empty_tables_give_defined_results(spark, odd_rows):
     labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, quality int")
     for docs, n in ((odd_rows, 6), (odd_rows.limit(0), 0)):
