@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    bpe, exact_dedup, licenses, personal_data, quality, simhash, source_mixing, syncmers,
-    token_counts, token_files)
+    bpe, exact_dedup, filter_audit, jaccard_join, licenses, personal_data, quality, simhash,
+    source_mixing, syncmers, token_counts, token_files, vector_codes)
 from farebox.llm.corpus import documents
 from farebox.session import new_work_dir
 
@@ -100,3 +100,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Find the licence notices in all documents."""
     return licenses.find_licenses(documents(spark, folder))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all embeddings to 16 bytes each, with codebooks of 64 entries."""
+    coded, books = vector_codes.compress(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def shared_run_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share nine tenths of their three-word runs."""
+    return jaccard_join.jaccard_groups(documents(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Report what five document filters remove, in every order."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return filter_audit.audit_filters(documents(spark, folder), labels)
