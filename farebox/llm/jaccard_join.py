@@ -8,9 +8,11 @@ it is a distance with a triangle inequality, and the join works on that:
 2. A large region is cut by pivots, some of its own texts. Each text belongs to
    the pivot nearest to it. A text whose distance to another pivot is larger by
    no more than twice the link distance lies at the boundary and joins that
-   pivot's region too, so no linked pair is parted. Regions are cut again until
-   they are small or their texts are all known to be connected.
-3. In a small region, texts of fitting sizes are compared exactly.
+   pivot's region too, so no linked pair is parted. Texts already connected need
+   no further comparison, which ends most regions; large ones are cut again.
+3. In a small region, texts that can still be linked are compared exactly. Their
+   sizes must fit, and so must their numbers of runs rarer than the one that
+   brought them together: none of those are shared.
 
 Texts without anything in common are equally far from each other, so pivots
 could not part them; the first step does.
@@ -31,7 +33,8 @@ from farebox.llm.corpus import portions, text_of, written
 
 SLOT_BITS = 18     # rarity is judged by 2^18 counters, whatever the input
 PIVOTS = 8         # in the first cut of a region; twice as many in each later one
-SMALL_REGION = 32  # texts compared with each other
+SMALL_REGION = 32  # texts compared with each other without pivots
+CUT_REGION = 2048  # texts compared with each other where pivots have connected most
 
 
 def runs_of(text: str, words: int) -> np.ndarray:
@@ -118,83 +121,96 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         (100 * F.col("shared") >= percent * union).alias("linked"))
 
 
-def members(regions: DataFrame) -> DataFrame:
-    """Add to ``region`` and ``node`` how many nodes the region has."""
-    counts = regions.groupBy("region").agg(F.count("*").alias("members"))
-    return regions.join(counts.filter("members > 1"), "region")
+def may_link(size: Column, before: Column, other: Column, percent: int) -> Column:
+    """Whether a text of ``size`` runs can be linked to one of ``other`` runs
+    if they share none of its ``before`` rarest."""
+    return (100 + percent) * (size - before) >= percent * (size + other)
+
+
+def pairs_within(regions: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of nodes that share a region, are not known to be
+    connected and can be linked."""
+    a, b = regions.alias("a"), regions.alias("b")
+    return a.join(b, (F.col("a.region") == F.col("b.region")) & (F.col("a.node") < F.col("b.node"))
+                  & (F.col("a.group") != F.col("b.group"))
+                  & may_link(F.col("a.size"), F.col("a.before"), F.col("b.size"), percent)
+                  & may_link(F.col("b.size"), F.col("b.before"), F.col("a.size"), percent)) \
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def cut(regions: DataFrame, sets: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Cut large ``regions`` (``region``, ``node``, ``size``) by pivots. Returns the links
-    found with pivots and the new regions, without the pivots: they have been
-    compared with every node of theirs."""
+    """Cut large ``regions`` by pivots. Returns the links found with pivots and
+    the new regions, without the pivots: they have been compared with every
+    node of theirs."""
     lane = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(PIVOTS << turn))
-    rank = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node")
+    # Texts with few runs of their own lie in the middle of a region.
+    rank = F.struct((F.col("before") / F.col("size")).alias("own"), F.xxhash64("node", F.lit(turn)).alias("rank"), "node")
     pivots = regions.groupBy("region", lane.alias("lane")).agg(F.min(rank)["node"].alias("pivot")) \
         .groupBy("region").agg(F.collect_list("pivot").alias("pivots"))
-    met = written(regions.join(pivots, "region").select("region", "node", "size", F.explode("pivots").alias("pivot"))
+    own = ["region", "node", "size", "before"]
+    met = written(regions.join(pivots, "region").select(*own, F.explode("pivots").alias("pivot"))
                   .withColumn("is_pivot", F.col("node") == F.col("pivot")), "pivot-pairs")
     pairs = met.filter("NOT is_pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
     known = written(compared(pairs.distinct(), sets, percent), "pivot-distances")
 
     measured = met.join(known, (F.least("node", "pivot") == F.col("a")) & (F.greatest("node", "pivot") == F.col("b")), "left")
     near = F.struct("distance", "pivot")
-    placed = measured.groupBy("region", "node", "size").agg(
+    placed = measured.groupBy(*own).agg(
         F.max("is_pivot").alias("is_pivot"), F.min(near)["distance"].alias("home"), F.collect_list(near).alias("near")) \
         .filter("NOT is_pivot")
     # A little more than twice the link distance, for rounding.
     window = F.lit(2 * (1 - percent / 100) + 1e-9)
-    cells = written(placed.select("region", "node", "size", F.explode(F.filter(
+    cells = written(placed.select(*own, F.explode(F.filter(
         "near", lambda p: p["distance"] <= F.col("home") + window)).alias("cell"))
-        .select("region", "node", "size", F.col("cell.pivot").alias("pivot")), "cells")
+        .select(*own, F.col("cell.pivot").alias("pivot")), "cells")
     # Where cells overlap so much that comparing them is hardly less work than
     # comparing the whole region, it stays whole; it has lost its pivots.
-    work = cells.groupBy("region", "pivot").agg(F.count("*").alias("n")).groupBy("region").agg(F.sum(F.col("n") * F.col("n")).alias("after"))
+    work = cells.groupBy("region", "pivot").agg(F.count("*").alias("n")) \
+        .groupBy("region").agg(F.sum(F.col("n") * F.col("n")).alias("after"))
     whole = cells.groupBy("region").agg(F.count_distinct("node").alias("n")).join(work, "region") \
         .select("region", (2 * F.col("after") > F.col("n") * F.col("n")).alias("whole"))
     parted = cells.join(whole, "region").select(
-        F.when(F.col("whole"), F.col("region")).otherwise(F.xxhash64("region", "pivot")).alias("region"), "node", "size")
+        F.when(F.col("whole"), F.col("region")).otherwise(F.xxhash64("region", "pivot")).alias("region"), *own[1:])
     return known.filter("linked").select("a", "b"), parted.distinct()
 
 
-def undecided(regions: DataFrame, groups: DataFrame) -> DataFrame:
-    """Regions with nodes that are not known to be connected."""
+def undecided(regions: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """What is left to compare: nodes that some node of their region can be
+    linked to, in regions not yet connected. ``groups`` has the ``component``
+    of each connected ``node``; it becomes the ``group``."""
     named = regions.join(groups.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left") \
-        .withColumn("group", F.coalesce("component", "node"))
-    mixed = named.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    return regions.join(mixed, "region", "left_semi")
+        .select("region", "node", "size", "before", F.coalesce("component", "node").alias("group"))
+    least = named.groupBy("region").agg(F.min("size").alias("least"))
+    possible = named.join(least, "region").filter(may_link(
+        F.col("size"), F.col("before"), F.greatest("least", F.col("size") * percent / 100), percent)).drop("least")
+    mixed = possible.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                           F.count("*").alias("members")).filter("low < high")
+    return possible.join(mixed.select("region", "members"), "region")
 
 
-def linked_groups(docs: DataFrame, nodes: DataFrame, words: int, percent: int,
-                  small: int = SMALL_REGION) -> DataFrame:
+def linked_groups(docs: DataFrame, nodes: DataFrame, words: int, percent: int, small: int, cut_small: int) -> DataFrame:
     """``node`` and ``component`` for every node with a link to another."""
-    regions = written(members(nodes.select("node", "size", F.explode("rarest").alias("region"))), "regions")
-    wanted = regions.select(F.col("node").alias("of")).distinct()
-    sets = written(sets_of(docs, nodes.join(wanted, F.col("node") == F.col("of"), "left_semi"), words), "run-sets")
-    leaves, links, turn = [regions.filter(F.col("members") <= small)], None, 0
+    placed = nodes.select("node", "size", F.posexplode("rarest").alias("before", "region"), F.col("node").alias("group"))
+    counts = placed.groupBy("region").agg(F.count("*").alias("members")).filter("members > 1")
+    regions = written(placed.join(counts, "region"), "regions")
+    pairs = written(pairs_within(regions.filter(F.col("members") <= small), percent), "run-pairs")
     large = regions.filter(F.col("members") > small)
-    groups = None
+    # Whole sets are built only for the texts that will be compared.
+    wanted = pairs.select(F.col("a").alias("of")).union(pairs.select("b")).union(large.select("node")).distinct()
+    sets = written(sets_of(docs, nodes.join(wanted, F.col("node") == F.col("of"), "left_semi"), words), "run-sets")
+    links, turn = compared(pairs, sets, percent).filter("linked").select("a", "b"), 0
     while large.limit(1).count():
-        found, large = cut(large.select("region", "node", "size"), sets, percent, turn)
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        large = written(members(undecided(large, groups)), "regions")
-        leaves.append(large.filter(F.col("members") <= small))
-        large, turn = large.filter(F.col("members") > small), turn + 1
-    last = leaves[0]
-    for more in leaves[1:]:
-        last = last.union(more)
-    if groups is not None:
-        last = undecided(last, groups)
-    a, b = last.alias("a"), last.alias("b")
-    fitting = (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-    pairs = a.join(b, (F.col("a.region") == F.col("b.region")) & (F.col("a.node") < F.col("b.node")) & fitting) \
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    found = compared(pairs, sets, percent).filter("linked").select("a", "b")
-    return components(found if links is None else links.union(found))
+        found, parted = cut(large, sets, percent, turn)
+        links = written(links.union(found), "run-links")
+        left = written(undecided(parted, components(links), percent), "regions")
+        pairs = pairs_within(left.filter(F.col("members") <= cut_small), percent)
+        links = links.union(compared(pairs, sets, percent).filter("linked").select("a", "b"))
+        large, turn = left.filter(F.col("members") > cut_small), turn + 1
+    return components(links)
 
 
-def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, small: int = SMALL_REGION) -> DataFrame:
+def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90,
+                   small: int = SMALL_REGION, cut_small: int = CUT_REGION) -> DataFrame:
     """Group texts linked, directly or through others, by a similarity of at
     least ``percent`` between their sets of runs of ``words`` words.
 
@@ -203,14 +219,15 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, small: in
     count as small letters. A text with fewer words is one run; a null text or
     one without words has none and is linked with nothing, so it is its own
     group. Rows with equal sets are always linked. A group whose rows all lack
-    an id has a null ``component_id``.
+    an id has a null ``component_id``. ``small`` and ``cut_small`` are the sizes
+    of regions that are not cut (again); they do not change the result.
     """
     texts = text_of(docs)
     rows = written(summaries(texts, words, percent), "run-summaries")
     nodes = written(rows.filter("size > 0").groupBy("digest").agg(
         F.any_value("size").alias("size"), F.any_value("rarest").alias("rarest"), F.min("doc_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id()), "run-nodes")
-    groups = linked_groups(texts, nodes, words, percent, small)
+    groups = linked_groups(texts, nodes, words, percent, small, cut_small)
     named = nodes.select("node", "digest", "first_id").join(groups.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left") \
         .select("digest", "first_id", F.coalesce("component", "node").alias("component"))
     firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -35,8 +35,8 @@ def edited(pick, words, share):
     return " ".join(f"new{pick.randint(0, 10 ** 9)}" if pick.random() < share else word for word in words)
 
 
-@pytest.mark.parametrize("small", [2, 8, 32])
-def test_groups_equal_a_comparison_of_all_pairs(spark, small):
+@pytest.mark.parametrize("small, cut_small", [(2, 6), (8, 40), (32, 2048)])
+def test_groups_equal_a_comparison_of_all_pairs(spark, small, cut_small):
     pick = random.Random(small)
     texts = ["", None, " \t", "one", "ONE", "one two", "One two", "one two three", "É a b", "é a b"]
     common = [f"common{i}" for i in range(50)]
@@ -54,7 +54,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, small):
     rows += [rows[0], (None, texts[12]), (None, "no id here at all"), (5, "a repeated id of another text")]
     docs = spark.createDataFrame([(*row, "x", "x", "x") for row in rows], SCHEMA).repartition(3)
     found = sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"]))
-                   for r in jaccard_groups(docs, small=small).collect())
+                   for r in jaccard_groups(docs, small=small, cut_small=cut_small).collect())
     assert found == plain_groups(rows)
 
 
