@@ -50,8 +50,10 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """De-duplicate all documents against a new, empty digest index."""
-    index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "digest-index"))
-    return exact_dedup.deduplicate(documents(spark, folder), index)
+    docs = documents(spark, folder)
+    index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "digest-index"),
+                                    exact_dedup.buckets_for(docs.count()))
+    return exact_dedup.deduplicate(docs, index)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 # What ends a run of letters: a digit, a contraction or a run of symbols, on
 # lower-cased text. \p{Z}, the controls 9 to 13 and 0x85 are white space.
@@ -33,6 +34,14 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, BREAK, r" \1 "))
 
 
+def with_new_letters(texts: pa.Array) -> list[int]:
+    """Texts with characters that Python's Unicode tables do not know yet. The
+    first such code point is U+0378."""
+    wide = pc.match_substring_regex(texts, r"[^\x00-\x{377}]").to_numpy(zero_copy_only=False)
+    return [i for i in np.flatnonzero(wide).tolist()
+            if any(unicodedata.category(letter) == "Cn" for letter in set(texts[i].as_py()))]
+
+
 def gather_runs(values: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Join runs of ``values`` (run i has ``sizes[i]`` entries) in the order
     of ``chosen``, which names runs and may repeat them."""
@@ -59,6 +68,7 @@ class TextEncoder:
             raise ValueError(f"{path} is not a lower-casing BPE vocabulary with word ends")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self.library = Tokenizer.from_str(json.dumps(spec))
         self.encode_words, self.limit = encode_words(spec), limit
         self.known: dict[str, bytes] = {"": b""}
 
@@ -82,8 +92,19 @@ class TextEncoder:
         order[rows] = len(texts) + np.arange(len(rows))
         return pa.concat_arrays([self._encode(texts), whole]).take(pa.array(order))
 
+    def _library_words(self, text: str) -> list[str]:
+        text = self.library.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         split = split_words(texts)
+        new = with_new_letters(texts)
+        if new:
+            # The library has newer tables, so it splits these texts itself.
+            words = split.to_pylist()
+            for i in new:
+                words[i] = self._library_words(texts[i].as_py())
+            split = pa.array(words, split.type)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) > self.limit:

@@ -63,6 +63,16 @@ def test_bpe_equals_library_and_decodes(spark):
         assert row["decoded"] == library.decode(row["ids"], skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_the_library_does():
+    # No script lies beyond these code points.
+    letters = [chr(c) for c in range(0x33480) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}B{c}'s{c}1" for c in letters[i:i + 500]) for i in range(0, len(letters), 500)]
+    expected = [e.ids for e in Tokenizer.from_file(WORDS).encode_batch(texts, add_special_tokens=False)]
+    for encoder in (bpe._encoder(WORDS), token_files._encoder(WORDS)):
+        for i in range(0, len(texts), 100):
+            assert encoder.encode(pa.array(texts[i:i + 100])).to_pylist() == expected[i:i + 100]
+
+
 def test_token_counts_do_not_depend_on_chunks():
     texts = mixed_texts(600, seed=9)
     expected = [len(e) for e in Tokenizer.from_file(BYTES).encode_batch(texts, add_special_tokens=False)]
@@ -129,6 +139,18 @@ def test_exact_duplicates_and_a_second_batch(spark):
     assert index.rows().count() == 5
 
 
+def test_a_batch_that_runs_again_keeps_the_same_documents(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "digest-index"), buckets=4)
+    exact_dedup.deduplicate(table(spark, ["old"], ids=[1]), index, "first")
+    docs = table(spark, ["old", "a", "a", "b"], ids=[2, 3, 4, 5])
+    # The first run stops after the index was written: nobody reads its result.
+    exact_dedup.deduplicate(docs, index, "second")
+    again = exact_dedup.deduplicate(docs, index, "second").collect()
+    assert {(r["doc_id"], r["keep_id"]) for r in again if r["kept"]} == {(3, 3), (5, 5)}
+    assert {t.name for t in spark.catalog.listTables()} == before and index.rows().count() == 3
+
+
 def test_mix_meets_targets(spark):
     pick = random.Random(8)
     texts = ["w " * pick.randint(0, 40) for _ in range(900)]
