@@ -12,7 +12,8 @@ it is a distance with a triangle inequality, and the join works on that:
    no further comparison, which ends most regions; large ones are cut again.
 3. In a small region, texts that can still be linked are compared exactly. Their
    sizes must fit, and so must their numbers of runs rarer than the one that
-   brought them together: none of those are shared.
+   brought them together: none of those are shared. A short sketch of each set
+   rules out most others before whole sets are read.
 
 Texts without anything in common are equally far from each other, so pivots
 could not part them; the first step does.
@@ -33,6 +34,7 @@ from farebox.llm.corpus import portions, text_of, written
 
 SLOT_BITS = 18     # rarity is judged by 2^18 counters, whatever the input
 PIVOTS = 8         # in the first cut of a region; twice as many in each later one
+SKETCH_BITS = 2048
 SMALL_REGION = 32  # texts compared with each other without pivots
 CUT_REGION = 2048  # texts compared with each other where pivots have connected most
 
@@ -70,13 +72,22 @@ def run_counters(docs: DataFrame, words: int) -> np.ndarray:
     return slots
 
 
+def parities(runs: np.ndarray) -> np.ndarray:
+    """For each slot of a small table whether an odd number of runs fall into
+    it. Each run that only one of two sets has changes one bit, so their
+    sketches never differ in more bits than the sets do in runs."""
+    odd = np.bincount((runs % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def slot_of(runs: np.ndarray) -> np.ndarray:
     return (runs >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``digest`` of the whole set, its ``size``, and the
-    ``rarest`` runs: so many that texts without a common one are not linked."""
+    """``doc_id``, ``digest`` of the whole set, its ``size`` and ``sketch``, and
+    the ``rarest`` runs: so many that texts without a common one are not
+    linked."""
     slots = docs.sparkSession.sparkContext.broadcast(run_counters(docs, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +101,12 @@ def summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
                               if len(runs) else np.zeros(0, dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([xxhash.xxh3_128_digest(runs.tobytes()) for runs in sets]),
-                 pa.array([len(runs) for runs in sets], pa.int64()), pa.array(rarest, pa.list_(pa.int64()))],
-                names=["doc_id", "digest", "size", "rarest"])
+                 pa.array([len(runs) for runs in sets], pa.int64()), pa.array(rarest, pa.list_(pa.int64())),
+                 pa.array([parities(runs) for runs in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "digest", "size", "rarest", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, digest binary, size long, rarest array<long>")
+    return docs.mapInArrow(run, f"doc_id {kind}, digest binary, size long, rarest array<long>, sketch array<long>")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -138,6 +150,17 @@ def pairs_within(regions: DataFrame, percent: int) -> DataFrame:
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
+def by_sketch(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs whose sketches differ in more bits than the sets of
+    linked texts can differ in runs."""
+    a, b = (nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                         F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    return pairs.join(a, "a").join(b, "b").filter(
+        (100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+
 def cut(regions: DataFrame, sets: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
     """Cut large ``regions`` by pivots. Returns the links found with pivots and
     the new regions, without the pivots: they have been compared with every
@@ -193,17 +216,18 @@ def linked_groups(docs: DataFrame, nodes: DataFrame, words: int, percent: int, s
     placed = nodes.select("node", "size", F.posexplode("rarest").alias("before", "region"), F.col("node").alias("group"))
     counts = placed.groupBy("region").agg(F.count("*").alias("members")).filter("members > 1")
     regions = written(placed.join(counts, "region"), "regions")
-    pairs = written(pairs_within(regions.filter(F.col("members") <= small), percent), "run-pairs")
+    pairs = written(by_sketch(pairs_within(regions.filter(F.col("members") <= small), percent), nodes, percent), "run-pairs")
     large = regions.filter(F.col("members") > small)
     # Whole sets are built only for the texts that will be compared.
     wanted = pairs.select(F.col("a").alias("of")).union(pairs.select("b")).union(large.select("node")).distinct()
-    sets = written(sets_of(docs, nodes.join(wanted, F.col("node") == F.col("of"), "left_semi"), words), "run-sets")
+    wanted = written(nodes.join(wanted, F.col("node") == F.col("of"), "left_semi").select("node", "digest", "first_id"), "wanted-sets")
+    sets = written(sets_of(docs, wanted, words), "run-sets")
     links, turn = compared(pairs, sets, percent).filter("linked").select("a", "b"), 0
     while large.limit(1).count():
         found, parted = cut(large, sets, percent, turn)
         links = written(links.union(found), "run-links")
         left = written(undecided(parted, components(links), percent), "regions")
-        pairs = pairs_within(left.filter(F.col("members") <= cut_small), percent)
+        pairs = by_sketch(pairs_within(left.filter(F.col("members") <= cut_small), percent), nodes, percent)
         links = links.union(compared(pairs, sets, percent).filter("linked").select("a", "b"))
         large, turn = left.filter(F.col("members") > cut_small), turn + 1
     return components(links)
@@ -225,7 +249,8 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90,
     texts = text_of(docs)
     rows = written(summaries(texts, words, percent), "run-summaries")
     nodes = written(rows.filter("size > 0").groupBy("digest").agg(
-        F.any_value("size").alias("size"), F.any_value("rarest").alias("rarest"), F.min("doc_id").alias("first_id"))
+        F.any_value("size").alias("size"), F.any_value("rarest").alias("rarest"), F.any_value("sketch").alias("sketch"),
+        F.min("doc_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id()), "run-nodes")
     groups = linked_groups(texts, nodes, words, percent, small, cut_small)
     named = nodes.select("node", "digest", "first_id").join(groups.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left") \
