@@ -655,7 +655,7 @@ class TopupResult:
 
 def apply_topups(snap: Snapshot, requests: DataFrame) -> TopupResult:
     """Credit accepted top-ups to wallets and record them in the ledger."""
-    decided = decide_topups(topup_requests(requests))
+    decided = decide_topups(topup_requests(requests)).checkpoint(eager=True)
     outcomes = decided.select("seq", "success", "reason", "credited")
     return _topup_changes(snap, decided.filter("success"), outcomes)
 

@@ -90,6 +90,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "requests": _struct(
         ("seq", ID), ("ts", TS), ("kind", STR), ("user_id", ID),
         ("role", STR), ("payload", STR)),
+    # What became of each request, kept beside the snapshot by running jobs.
+    "booking_outcomes": _struct(("seq", ID), ("kind", STR), ("success", BOOL), ("reason", STR),
+                                ("created_id", ID)),
 }
 
 # The eleven tables that make up a booking snapshot (activity_logs has no
@@ -98,6 +101,16 @@ SNAPSHOT_TABLES = (
     "cities", "companies", "users", "buses", "seats", "trips", "coupons",
     "user_coupons", "tickets", "ticket_seats", "payments")
 
+# Wallets hold more than a single amount can.
+WALLET = T.DecimalType(20, 2)
+
+
+def layer_schema(name: str) -> T.StructType:
+    """The schema of rows that batches add to or change in a table."""
+    return T.StructType([T.StructField(f.name, WALLET if f.name == "credit_balance" else f.dataType, True)
+                         for f in SCHEMAS[name].fields])
+
+
 # The dates by which the growing tables are laid out in months.
 MONTH_DATES = {"trips": "departure_date", "tickets": "purchase_date", "payments": "created_at"}
 

@@ -16,7 +16,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
+from farebox.sources.layers import layer_name, newest_rows, plan_merge
+from farebox.sources.schemas import SCHEMAS, SNAPSHOT_TABLES, layer_schema
 from farebox.sources.tables import Parts, Snapshot
 
 PUBLISHED = "_published"
@@ -68,7 +69,7 @@ def begin(spark: SparkSession, folder: str, elsewhere: Mapping[str, Parts]) -> N
     """Start a snapshot folder with its manifest: the tables that lie, wholly
     or in part, outside their usual place in the folder."""
     rows = [(name, part, location) for name, parts in sorted(elsewhere.items())
-            for part, locations in (("whole", (parts.whole,)), ("added", parts.added),
+            for part, locations in (("whole", (parts.whole,) if parts.whole else ()), ("added", parts.added),
                                     ("changed", parts.changed))
             for location in locations]
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
@@ -84,17 +85,24 @@ def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
     ``tables`` are written whole, with their declared column order. Every
     other table stays where it lies in ``base``, the snapshot that a batch was
     applied to; only the rows ``added`` to it and ``changed`` in it are
-    written.
+    written, and from time to time those of earlier batches with them.
     """
-    parts = {} if base is None else {n: base.parts(n) for n in SNAPSHOT_TABLES if n not in tables}
+    beside = {n for n in (added or {}) if n not in SNAPSHOT_TABLES}
+    parts = {} if base is None else {n: base.parts(n) for n in {*SNAPSHOT_TABLES, *beside} - {*tables}}
     rows = {f"{name}.parquet": (name, df) for name, df in tables.items()}
     for kind, frames in (("added", added or {}), ("changed", changed or {})):
         for name, df in frames.items():
-            # These are read beside the whole table, so they have its exact types.
-            rows[f"{name}_{kind}.parquet"] = (name, df.select(
-                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]]))
-            places = (*getattr(parts[name], kind), os.path.join(folder, f"{name}_{kind}.parquet"))
-            parts[name] = replace(parts[name], **{kind: places})
+            schema, key = layer_schema(name), SCHEMAS[name].fieldNames()[0]
+            # These are read beside the whole table, so they have exact types.
+            new = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+            stay, taken, level = plan_merge(getattr(parts[name], kind))
+            if taken and kind == "added":
+                new = spark.read.schema(schema).parquet(*taken).unionByName(new).repartitionByRange(key)
+            elif taken:
+                new = newest_rows([*(spark.read.schema(schema).parquet(path) for path in taken), new], [key])
+            place = layer_name(f"{name}_{kind}", level)
+            rows[place] = (name, new)
+            parts[name] = replace(parts[name], **{kind: (*stay, os.path.join(folder, place))})
     begin(spark, folder, parts)
     for place, (name, df) in rows.items():
         cols = SCHEMAS[name].fieldNames() if name in SCHEMAS else df.columns
@@ -116,5 +124,5 @@ def read_manifest(spark: SparkSession, folder: str) -> dict[str, Parts]:
     found: dict[str, dict[str, list[str]]] = {}
     for row in spark.read.schema(MANIFEST_SCHEMA).json(path).collect():
         found.setdefault(row["table_name"], {}).setdefault(row["part"], []).append(row["location"])
-    return {name: Parts(kinds["whole"][0], tuple(kinds.get("added", ())), tuple(kinds.get("changed", ())))
+    return {name: Parts(kinds.get("whole", [None])[0], tuple(kinds.get("added", ())), tuple(kinds.get("changed", ())))
             for name, kinds in found.items()}

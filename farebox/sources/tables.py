@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.sources.schemas import DEFAULTS, MONTH_DATES, SCHEMAS, SNAPSHOT_TABLES
+from farebox.sources.layers import newest_rows
+from farebox.sources.schemas import DEFAULTS, MONTH_DATES, SCHEMAS, SNAPSHOT_TABLES, layer_schema
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -77,11 +78,11 @@ def read_table(spark: SparkSession, path: str, name: str,
 
 @dataclass(frozen=True)
 class Parts:
-    """The folders of one table: the ``whole`` table as once written, rows
-    ``added`` since, and rows ``changed`` since, which replace those of the
-    same id. A row is changed once at most, as a ticket is cancelled once."""
+    """The folders of one table: the ``whole`` table as once written (none for
+    a table that began empty), rows ``added`` since, and rows ``changed`` since,
+    oldest first. The last change of an id holds, and may bring a new id."""
 
-    whole: str
+    whole: str | None
     added: tuple[str, ...] = ()
     changed: tuple[str, ...] = ()
 
@@ -89,19 +90,27 @@ class Parts:
 def read_parts(spark: SparkSession, parts: Parts, name: str, fmt: str = "parquet",
                since: dt.date | None = None) -> DataFrame:
     """Read a table from all its folders."""
-    def later(paths: tuple[str, ...]) -> DataFrame:
-        rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    def later(*paths: str) -> DataFrame:
+        rows = spark.read.schema(layer_schema(name)).parquet(*paths)
         return rows if since is None else rows.filter(F.col(MONTH_DATES[name]) >= F.lit(since))
 
-    rows = read_table(spark, parts.whole, name, fmt, since)
-    if parts.added:
-        rows = rows.unionByName(later(parts.added))
+    if parts.whole is None:
+        rows = later(*parts.added) if parts.added else spark.createDataFrame([], layer_schema(name))
+    else:
+        rows = read_table(spark, parts.whole, name, fmt, since)
+        if parts.added:
+            rows = rows.unionByName(later(*parts.added))
     if parts.changed:
-        key, changed = SCHEMAS[name].fieldNames()[0], later(parts.changed)
-        rows = rows.join(changed.select(key), key, "left_anti").unionByName(changed)
+        key = SCHEMAS[name].fieldNames()[0]
+        rows = with_changes(rows, newest_rows([later(path) for path in parts.changed], [key]), key)
     return rows
 
 
+def with_changes(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``rows`` after the ``changed`` ones took the place of those of their id."""
+    return rows.join(changed.select(key), key, "left_anti").unionByName(changed)
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """The booking tables of one snapshot, loaded on first use."""
 
@@ -124,8 +133,10 @@ class Snapshot(Mapping[str, DataFrame]):
         return snap
 
     def parts(self, name: str) -> Parts:
-        """Where table ``name`` of this snapshot is read from."""
-        return self._parts.get(name) or Parts(table_path(self.root, name, self.fmt))
+        """Where table ``name`` of this snapshot is read from. What jobs keep
+        beside a snapshot begins empty."""
+        return self._parts.get(name) or Parts(
+            table_path(self.root, name, self.fmt) if name in (*SNAPSHOT_TABLES, "requests") else None)
 
     def since(self, name: str, day: dt.date) -> DataFrame:
         """Rows of a dated table from ``day`` on, reading only their months

@@ -92,3 +92,20 @@ def test_balances_resume_without_double_counting(spark, sf001):
     streams.stream_balances(spark, root, work).collect()
     got = streams.stream_balances(spark, root, work)
     assert_same(got, streams.STREAM_BALANCES_SQL, sf001)
+
+
+def test_later_batches_read_no_more_folders(spark, sf001):
+    """A payment file for each micro-batch, and one key in all of them."""
+    from farebox.session import new_work_dir
+    from farebox.streaming.runner import current_layers, last_attempt
+    root = tempfile.mkdtemp(prefix="stream-small-")
+    os.makedirs(os.path.join(root, "payments.parquet"))
+    con, work = duckdb.connect(), new_work_dir(spark, "stream_small_test")
+    layers = []
+    for i in range(9):
+        con.execute(f"COPY (SELECT * FROM '{sf001}/payments.parquet' WHERE payment_id % 9 = {i}) "
+                    f"TO '{root}/payments.parquet/{i}.parquet' (FORMAT parquet)")
+        streams.stream_balances(spark, root, work)
+        layers.append(len(current_layers(spark, last_attempt(spark, os.path.join(work, "balances")))))
+    assert layers == [1, 2, 3, 1, 2, 3, 4, 2, 3]
+    assert_same(streams.stream_balances(spark, root, work), streams.STREAM_BALANCES_SQL, sf001)
