@@ -9,7 +9,6 @@ nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -309,8 +308,7 @@ def screen_purchases(snap: Snapshot, requests: DataFrame) -> DataFrame:
 def _contributions(state: DataFrame, with_any_seat: bool = False) -> DataFrame:
     """One counter row per candidate and counter it touches; the value is
     its effect when currently accepted, else 0. Each row is also the probe
-    asking for the totals before it, unless its request is final."""
-    state = state.filter(~F.col("final") | F.col("ok"))
+    asking for the totals before it."""
     ok = F.col("ok")
     money = "decimal(20,2)"
 
@@ -318,10 +316,10 @@ def _contributions(state: DataFrame, with_any_seat: bool = False) -> DataFrame:
         return df.select(F.lit(counter).alias("counter"), F.col(k1).alias("k1"),
                          (F.col(k2) if k2 else F.lit(None)).cast("long").alias("k2"), "seq",
                          F.when(ok, value).otherwise(0).cast(money).alias("v"),
-                         (~F.col("final")).alias("probe"))
+                         F.lit(True).alias("probe"))
 
     with_coupon = state.filter(F.col("has_code") & F.col("coupon_id").isNotNull())
-    seat_rows = state.select("seq", "trip_id", "ok", "final", F.explode("seat_list").alias("seat_id"))
+    seat_rows = state.select("seq", "trip_id", "ok", F.explode("seat_list").alias("seat_id"))
     fam = [rows(state, "trip", "trip_id", None, F.col("seat_count")),
            rows(state, "user", "user_id", None, -F.col("final_price")),
            rows(with_coupon, "coupon", "coupon_id", None, F.lit(1)),
@@ -343,35 +341,35 @@ LOOP_COLUMNS = (
 
 
 def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None = None,
-                     range_width: int = SEQ_BUCKET,
-                     dependent: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                     range_width: int = SEQ_BUCKET, cancels: BatchCancels | None = None,
                      ) -> tuple[DataFrame, int]:
     """Serial-equivalent verdicts of a purchase batch.
 
     ``extra_contributions`` are fixed counter rows from other requests of a
     mixed batch (top-ups and refunds to wallets, seats released on trips).
-    ``dependent(state, seats)`` gives further counter rows that depend on
-    which purchases are accepted (cancellations of tickets bought in the
-    same batch); with it, a seat once sold in the batch also counts as
-    "on a seat row" after its ticket is cancelled. Counters are summed over
-    ranges of ``range_width`` seq values. Returns the candidate requests with
-    their final ``reason`` and the number of rounds.
+    ``cancels`` are cancellations of tickets bought in the same batch; with
+    them, a seat once sold in the batch also counts as "on a seat row" after
+    its ticket is cancelled. Counters are summed over ranges of
+    ``range_width`` seq values. Returns the candidate requests with their
+    final ``reason`` and the number of rounds.
     """
     cand = (batch.requests.filter(F.col("static_reason").isNull())
             .withColumn("seat_list", F.array_distinct("seat_ids")).select(*LOOP_COLUMNS))
-    seats = batch.seats.checkpoint(eager=True)
     initial = (cand.withColumn("ok", F.lit(True)).withColumn("prev_ok", F.lit(None).cast("boolean"))
                .withColumn("reason", F.lit(None).cast("string")))
 
+    def counters(state: DataFrame) -> DataFrame:
+        return _contributions(state, with_any_seat=cancels is not None)
+
     def others(df: DataFrame) -> DataFrame:
         return df.select("counter", "k1", "k2", "seq", "v", F.lit(False).alias("probe"))
 
-    def step(state: DataFrame) -> DataFrame:
-        rows = _contributions(state, with_any_seat=dependent is not None)
-        if extra_contributions is not None:
-            rows = rows.unionByName(others(extra_contributions))
-        if dependent is not None:
-            rows = rows.unionByName(others(dependent(state, seats)))
+    def judge(state: DataFrame, effects: DataFrame | None) -> DataFrame:
+        rows = counters(state)
+        if effects is not None:
+            rows = rows.unionByName(others(effects))
+        if cancels is not None:
+            rows = rows.unionByName(others(cancels.effects(state.filter("ok"))))
         before = prior_totals(rows, range_width)
         per_req = before.groupBy("seq").agg(
             F.sum(F.when(F.col("counter") == "trip", F.col("before"))).alias("sold_before"),
@@ -388,13 +386,69 @@ def settle_purchases(batch: PurchaseBatch, extra_contributions: DataFrame | None
                                  F.coalesce("balance_delta", zero),
                                  F.coalesce("held_before", F.lit(False)))
         return (state.join(per_req, "seq", "left")
-                .withColumn("reason", F.when(F.col("final"), F.col("reason")).otherwise(reason))
+                .withColumn("reason", reason)
                 .withColumn("prev_ok", F.col("ok"))
                 .withColumn("ok", F.col("reason") == "ok")
                 .drop("sold_before", "taken_before", "uses_before", "used_before",
                       "balance_delta", "held_before"))
 
-    return iterate(initial, step)
+    return iterate(initial, counters, judge, extra_contributions,
+                   None if cancels is None else lambda done: cancels.settle(done.filter("ok")))
+
+
+class BatchCancels:
+    """Cancellations of tickets that are bought in the same batch.
+
+    Tickets are numbered in seq order of the accepted purchases. ``settle``
+    takes those whose verdicts are final, from the first on, and keeps the
+    tickets that a cancellation names; other methods take the accepted
+    purchases after them.
+    """
+
+    def __init__(self, cancels: DataFrame, next_ticket_id: int):
+        self.cancels = cancels  # seq, ts, user_id, role, ticket_id and, once final, ticket
+        self.next_ticket_id = next_ticket_id
+
+    def _with_tickets(self, accepted: DataFrame) -> DataFrame:
+        ticket = F.struct(F.col("seq").alias("bought_seq"), F.col("user_id").alias("owner_id"),
+                          "trip_id", "seat_count", "final_price", "seat_list")
+        bought = dense_number(accepted.select("seq", ticket.alias("bought")), ["seq"], "bought_id",
+                              self.next_ticket_id).select("bought_id", "bought")
+        found = self.cancels.join(bought, F.col("ticket_id") == F.col("bought_id"), "left")
+        known = ["ticket"] if "ticket" in self.cancels.columns else []
+        return found.withColumn("ticket", F.coalesce(*known, "bought")).drop("bought_id", "bought")
+
+    def settle(self, accepted: DataFrame) -> None:
+        self.cancels = self._with_tickets(accepted).checkpoint(eager=True)
+        self.next_ticket_id += accepted.count()
+
+    def decided(self, accepted: DataFrame | None = None) -> DataFrame:
+        """The cancellations with their ``reason``: the first one by the owner
+        after the purchase wins."""
+        c = self.cancels if accepted is None else self._with_tickets(accepted)
+        is_user = F.coalesce(F.col("role") == "User", F.lit(False))
+        found = F.coalesce((F.col("ticket.owner_id") == F.col("user_id"))
+                           & (F.col("ticket.bought_seq") < F.col("seq")), F.lit(False))
+        eligible = is_user & found
+        first = F.min(F.when(eligible, F.col("seq"))).over(Window.partitionBy(
+            "ticket_id", F.when(~eligible, F.col("seq"))))
+        return c.withColumn("reason", F.when(~is_user, F.lit("not_user"))
+                            .when(~found, F.lit("ticket_not_found"))
+                            .when(F.col("seq") > first, F.lit("not_active"))
+                            .otherwise(F.lit("ok")))
+
+    def effects(self, accepted: DataFrame) -> DataFrame:
+        """Counter rows: refunds to wallets, and seats given back."""
+        ok = self.decided(accepted).filter(F.col("reason") == "ok").select("seq", "user_id", "ticket.*")
+
+        def row(counter: str, k1: str, k2: Column, value: Column) -> Column:
+            return F.struct(F.lit(counter).alias("counter"), F.col(k1).cast("long").alias("k1"),
+                            k2.cast("long").alias("k2"), value.cast("decimal(20,2)").alias("v"))
+        rows = F.concat(
+            F.array(row("user", "user_id", F.lit(None), F.col("final_price")),
+                    row("trip", "trip_id", F.lit(None), -F.col("seat_count"))),
+            F.transform("seat_list", lambda seat: row("seat", "trip_id", seat, F.lit(-1))))
+        return ok.select("seq", F.explode(rows).alias("row")).select("row.*", "seq")
 
 
 @dataclass
