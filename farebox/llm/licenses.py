@@ -4,7 +4,9 @@ Every line and every paragraph is compared with licence templates by the Dice
 coefficient of their sets of word pairs. The sizes of two sets bound their
 coefficient, so only templates of a similar length are compared at all. What
 no line or paragraph explains is searched for notices among other words, in
-windows of each template's length.
+windows of each template's length. However alike two texts are, the version
+numbers of a template must stand in the passage, and a licence that a text
+says it is not under does not count.
 """
 
 from __future__ import annotations
@@ -33,9 +35,9 @@ TEMPLATES = (
             "provided that the following conditions are met:"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-            "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-            "the License, or (at your option) any later version."),
+    *(("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+              f"GNU General Public License as published by the Free Software Foundation, either version {version} of "
+              "the License, or (at your option) any later version.") for version in ("3", "2")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -50,12 +52,13 @@ TEMPLATES = (
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     *((code, f"This work is licensed under the GNU {name} General Public License, version {version}.")
-      for code, name, version in (("LGPL-2.1", "Lesser", "2.1"), ("LGPL-3.0", "Lesser", "3"),
+      for code, name, version in (("LGPL-2.0", "Lesser", "2"), ("LGPL-2.1", "Lesser", "2.1"), ("LGPL-3.0", "Lesser", "3"),
                                   ("AGPL-3.0", "Affero", "3"))),
     *((code, f"This program is free software: you can redistribute it and/or modify it under the terms of the "
-             f"GNU {name} General Public License as published by the Free Software Foundation, either version 3 "
-             "of the License, or (at your option) any later version.")
-      for code, name in (("LGPL", "Lesser"), ("AGPL", "Affero"))),
+             f"GNU {name} General Public License as published by the Free Software Foundation, either version "
+             f"{version} of the License, or (at your option) any later version.")
+      for code, name, version in (("LGPL", "Lesser", "3"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "2"),
+                                  ("AGPL", "Affero", "3"))),
     ("ISC", "Released under the ISC License."),
     ("ISC", "This project is licensed under the ISC License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
@@ -71,14 +74,36 @@ TEMPLATES = (
                 "Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
 )
 SIMILAR = 0.8
+# Version numbers in a normalised text, where a dot has become a space.
+VERSION = r"(?<!\S)([0-9]{1,2}(?: [0-9]{1,2})*)(?!\S)"
+DENIED = r"(?<!\S)(?:not|never|no longer) (?:licensed|released|available|distributed) under" \
+         r"(?: [^\s]+){1,8}? license(?: version| v)?(?: [0-9]{1,2}(?![0-9]))*"
+
+
+def template_words(text: str) -> list[str]:
+    """Words of a template, normalised as texts are."""
+    return re.sub(r"[\W_]+", " ", text.lower()).split()
 
 
 def template_pairs(text: str) -> list[str]:
-    """Distinct word pairs of a template, normalised as texts are."""
-    words = re.sub(r"[\W_]+", " ", text.lower()).split()
+    """Distinct word pairs of a template."""
+    words = template_words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def template_versions(text: str) -> Column:
+    """Version numbers of a template, without zeros at the end."""
+    found = {re.sub("( 0)+$", "", v) for v in re.findall(VERSION, " ".join(template_words(text)))}
+    return F.array(*map(F.lit, sorted(found))).cast("array<string>")
+
+
+def same_versions(template: Column, passage: Column) -> Column:
+    """Whether all version numbers of a template stand in a passage."""
+    found = F.transform(F.regexp_extract_all(passage, F.lit(VERSION), F.lit(1)),
+                        lambda v: F.regexp_replace(v, "( 0)+$", ""))
+    return F.size(F.array_except(template["versions"], found)) == 0
+
+
 def word_pairs(passage: Column) -> Column:
     """Distinct pairs of neighbouring words of a normalised passage."""
     return F.transform(F.array(F.split(passage, " ")), lambda words: F.array_distinct(F.transform(
@@ -93,7 +118,7 @@ def notices_within(words: Column, known: list[tuple[str, str]], similar: float)
     share = similar / (2 - similar)
     table = F.array(*[F.struct(
         F.lit(-i).alias("place"), F.lit(name).alias("license"),
-        F.lit(len(re.sub(r"[\W_]+", " ", text.lower()).split())).alias("length"),
+        F.lit(len(template_words(text))).alias("length"), template_versions(text).alias("versions"),
         F.lit(math.ceil(share * len(template_pairs(text)) - 1e-9)).alias("least"),
         F.array(*map(F.lit, template_pairs(text))).alias("pairs")) for i, (name, text) in enumerate(known)])
     every = F.array(*map(F.lit, sorted({pair for _, text in known for pair in template_pairs(text)})))
@@ -111,7 +136,10 @@ def notices_within(words: Column, known: list[tuple[str, str]], similar: float)
                 def window(start: Column) -> Column:
                     own = F.array_distinct(F.slice(x["pairs"], start + 1, t["length"] - 1))
                     dice = 2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + F.size(t["pairs"]))
-                    return F.struct(dice.alias("similarity"), t["length"].alias("length"), t["place"].alias("place"),
+                    # One word more shows whether a version number goes on.
+                    text = F.array_join(F.slice(words, start + 1, t["length"] + 1), " ")
+                    agreed = F.when((dice >= similar) & same_versions(t, text), dice).otherwise(0.0)
+                    return F.struct(agreed.alias("similarity"), t["length"].alias("length"), t["place"].alias("place"),
                                     (-start).alias("start"), t["license"].alias("license"))
                 return F.filter(F.transform(starts, window), lambda w: w["similarity"] >= similar)
             return F.transform(F.array(places), measured)[0]
@@ -141,18 +169,18 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, similar: float = SIMILAR
     (ties: the earlier template). Passages are lines, paragraphs and, in the
     rest of the text, runs of words.
 
-    Case, punctuation and line breaks do not count. Documents without a
+    Case, punctuation and line breaks do not count; version numbers must agree. Documents without a
     notice, null and empty texts give no row; repeated rows each give theirs.
     """
-    known = [(name, template_pairs(text)) for name, text in templates]
-    sizes = [len(pairs) for _, pairs in known]
+    known = [(name, template_pairs(text), template_versions(text)) for name, text in templates]
+    sizes = [len(pairs) for _, pairs, _ in known]
     # |a| and |b| with 2|ab| / (|a| + |b|) >= s differ at most by this factor.
     factor = 2 / similar - 1
     table = F.array(*[F.struct(F.lit(-i).alias("place"), F.lit(name).alias("license"),
-                               F.array(*map(F.lit, pairs)).alias("pairs"))
-                      for i, (name, pairs) in enumerate(known)])
-    every = F.array(*map(F.lit, sorted({pair for _, pairs in known for pair in pairs})))
-    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
+                               F.array(*map(F.lit, pairs)).alias("pairs"), versions.alias("versions"))
+                      for i, (name, pairs, versions) in enumerate(known)])
+    every = F.array(*map(F.lit, sorted({pair for _, pairs, _ in known for pair in pairs})))
+    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " "), DENIED, "|")
     passages = F.transform(
         F.array_distinct(F.concat(F.split(plain, "\n"), F.split(plain, r"\n\x20?\n[\x20\n]*"))),
         lambda p: F.trim(F.regexp_replace(p, r"[\x20\n]+", " ")))
@@ -168,7 +196,8 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, similar: float = SIMILAR
         def compared(t: Column) -> Column:
             a, b = F.size(p["pairs"]), F.size(t["pairs"])
             dice = 2 * F.size(F.array_intersect(p["pairs"], t["pairs"])) / (a + b)
-            return F.struct(F.when((a <= b * factor) & (b <= a * factor), dice).otherwise(0.0)
+            fits = (a <= b * factor) & (b <= a * factor) & (dice >= similar) & same_versions(t, p["passage"])
+            return F.struct(F.when(fits, dice).otherwise(0.0)
                             .alias("similarity"), t["place"], t["license"])
         return F.struct(p["passage"], F.array_max(F.transform(table, compared)).alias("match"))
 
