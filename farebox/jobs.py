@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import bookings, listings, master_data, quality, reports, settlement
+from farebox.operators import bookings, listings, master_data, planning, quality, reports, settlement
 from farebox.session import checkpoint_root, new_work_dir
 from farebox.sources import publish, sinks
 from farebox.sources import requests as requests_source
@@ -23,6 +23,10 @@ from farebox.streaming import streams
 # The published snapshot was taken at midnight local time on this day.
 SNAPSHOT_TIME = dt.datetime(2025, 9, 15, 0, 0, 0)
 SNAPSHOT_DAY = SNAPSHOT_TIME.date()
+# The last month end before it, and a time whose coming trips have departed since,
+# so that forecasts made for it can be compared with what was sold.
+LAST_MONTH_END = dt.date(2025, 8, 31)
+FORECAST_TIME = dt.datetime(2025, 8, 15, 0, 0, 0)
 
 
 def _snap(spark: SparkSession, path: str) -> Snapshot:
@@ -378,17 +382,36 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return requests_source.read_back_summary(spark, written)
 
 
-def settle_request_log(spark: SparkSession, path: str) -> DataFrame:
+def _settled(spark: SparkSession, snap: Snapshot, name: str) -> tuple[str, settlement.SettleResult]:
+    """Settle the whole request log of ``snap`` and write the snapshot it leaves."""
     checkpoint_root(spark)
-    snap = _snap(spark, path)
     res = settlement.settle_request_log(snap, snap.requests)
-    folder = new_work_dir(spark, "settle_request_log")
+    folder = new_work_dir(spark, name)
     sinks.write_snapshot(spark, res.rewritten(), folder, base=snap,
                          extra={"_outcomes": res.outcomes, "_quarantine": res.quarantine},
                          added=res.added, changed=res.changed)
+    return folder, res
+
+
+def settle_request_log(spark: SparkSession, path: str) -> DataFrame:
+    folder, _ = _settled(spark, _snap(spark, path), "settle_request_log")
     return spark.read.parquet(f"{folder}/_outcomes")
 
 
+def settlement_changes(spark: SparkSession, path: str) -> DataFrame:
+    snap = _snap(spark, path)
+    folder, res = _settled(spark, snap, "settlement_changes")
+    return settlement.settlement_changes(snap, _snap(spark, folder), res)
+
+
+def booking_funnel(spark: SparkSession, path: str) -> DataFrame:
+    snap = _snap(spark, path)
+    folder, _ = _settled(spark, snap, "booking_funnel")
+    purchases = planning.funnel_purchases(snap.requests, _snap(spark, folder).trips,
+                                          spark.read.parquet(f"{folder}/_outcomes"))
+    return planning.booking_funnel(planning.funnel_searches(snap.requests), purchases)
+
+
 def _stream_job(spark: SparkSession, path: str, name: str, fn) -> DataFrame:
     checkpoint_root(spark)
     return fn(spark, path, new_work_dir(spark, name))
@@ -425,3 +448,23 @@ def trip_revenue_breakdown(spark: SparkSession, path: str) -> DataFrame:
 def unmet_search_demand(spark: SparkSession, path: str) -> DataFrame:
     snap = _snap(spark, path)
     return reports.unmet_search_demand(snap, snap.requests)
+
+
+def connect_routes(spark: SparkSession, path: str) -> DataFrame:
+    return planning.connect_routes(_snap(spark, path), SNAPSHOT_TIME)
+
+
+def audit_bus_schedules(spark: SparkSession, path: str) -> DataFrame:
+    return planning.audit_bus_schedules(_snap(spark, path).trips)
+
+
+def booking_curves(spark: SparkSession, path: str) -> DataFrame:
+    return planning.booking_curves(_snap(spark, path), SNAPSHOT_DAY)
+
+
+def forecast_trip_sales(spark: SparkSession, path: str) -> DataFrame:
+    return planning.forecast_trip_sales(_snap(spark, path), FORECAST_TIME)
+
+
+def deferred_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return planning.deferred_revenue(_snap(spark, path), LAST_MONTH_END)

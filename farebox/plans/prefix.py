@@ -22,14 +22,14 @@ def running_totals(df: DataFrame, key_cols: Sequence[str],
                    agg: str = "sum") -> DataFrame:
     """Add one running-aggregate column per entry of ``values``.
 
-    Each output is the sum (or, with ``agg="max"``, the maximum) of its value
+    Each output is the sum (or, with ``agg="max"`` or ``"min"``, the extreme) of its value
     over the rows of the same key that come earlier in ``order_cols`` order
     (and the row itself when ``inclusive``). ``bucket`` must be
     non-decreasing along that order within a key. Sums of no rows are 0 (of
-    the value's type); maxima of no rows are null. An empty ``key_cols``
+    the value's type); extremes of no rows are null. An empty ``key_cols``
     runs one ordered scan over the whole frame, still split by bucket.
     """
-    fn = {"sum": F.sum, "max": F.max}[agg]
+    fn = {"sum": F.sum, "max": F.max, "min": F.min}[agg]
     keys = list(key_cols)
     staged = df.withColumn("_bucket", bucket)
     for name, value in values.items():
@@ -58,6 +58,6 @@ def running_totals(df: DataFrame, key_cols: Sequence[str],
             zero = F.lit(0).cast(local.schema[f"_v_{name}"].dataType)
             total = F.coalesce(off, zero) + F.coalesce(loc, zero)
         else:
-            total = F.greatest(off, loc)
+            total = (F.greatest if agg == "max" else F.least)(off, loc)
         out_cols.append(total.alias(name))
     return joined.select(*out_cols)
