@@ -10,10 +10,11 @@ published snapshot and can be passed explicitly by callers of the operators.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import bookings, listings, master_data, planning, quality, reports, settlement
+from farebox.operators import bookings, listings, master_data, planning, quality, reports, settlement, upkeep
 from farebox.session import checkpoint_root, new_work_dir
 from farebox.sources import publish, sinks
 from farebox.sources import requests as requests_source
@@ -468,3 +469,34 @@ def forecast_trip_sales(spark: SparkSession, path: str) -> DataFrame:
 
 def deferred_revenue(spark: SparkSession, path: str) -> DataFrame:
     return planning.deferred_revenue(_snap(spark, path), LAST_MONTH_END)
+
+
+def repair_counters(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = upkeep.repair_counters(snap)
+    return _publish_batch(spark, snap, "repair_counters", res.tables, res.report)
+
+
+def merge_duplicate_accounts(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = upkeep.merge_duplicate_accounts(snap)
+    return _publish_batch(spark, snap, "merge_duplicate_accounts", res.tables, res.report, changed=res.changed)
+
+
+def refund_cancelled_trips(spark: SparkSession, path: str) -> DataFrame:
+    checkpoint_root(spark)
+    snap = _snap(spark, path)
+    res = upkeep.refund_cancelled_trips(snap, SNAPSHOT_TIME)
+    return _publish_batch(spark, snap, "refund_cancelled_trips", {"trips": res.trips, "users": res.users},
+                          res.outcomes, res.added, res.changed)
+
+
+def pseudonymise_snapshot(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
+    """Pass the same ``key`` to get the same replacements again; by default a run
+    has a key of its own, which is not kept."""
+    tables = upkeep.pseudonymise_snapshot(_snap(spark, path), key or secrets.token_hex(32))
+    folder = new_work_dir(spark, "pseudonymise_snapshot")
+    sinks.write_snapshot(spark, tables, folder)
+    return upkeep.replaced_values(_snap(spark, folder))

@@ -627,7 +627,7 @@ def apply_cancellations(snap: Snapshot, requests: DataFrame,
     decided = decide_cancellations(snap, cancel_requests(requests), cutoff_hours)
     decided = decided.checkpoint(eager=True)
     outcomes = decided.select("seq", "success", "reason", "ticket_id", "refund_amount")
-    return _cancel_changes(snap, decided.filter("success"), outcomes)
+    return cancel_active_tickets(snap, decided.filter("success"), outcomes)
 
 
 def cancel_tickets(tickets: DataFrame, ok: DataFrame, how: str = "left") -> DataFrame:
@@ -643,8 +643,11 @@ def cancel_tickets(tickets: DataFrame, ok: DataFrame, how: str = "left") -> Data
             .select(*tickets.columns))
 
 
-def _cancel_changes(snap: Snapshot, ok: DataFrame, outcomes: DataFrame) -> CancelResult:
-    seat_counts = snap.ticket_seats.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_n"))
+def cancel_active_tickets(snap: Snapshot, ok: DataFrame, outcomes: DataFrame) -> CancelResult:
+    """The snapshot after the accepted cancellations ``ok`` (seq, ts, user_id,
+    ticket_id, trip_id, refund_amount): seats given back, refunds paid."""
+    seat_counts = (snap.ticket_seats.join(ok.select("ticket_id"), "ticket_id", "left_semi")
+                   .groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_n")))
     released = (ok.join(seat_counts, "ticket_id", "left")
                 .groupBy("trip_id").agg(F.sum(F.coalesce("_n", F.lit(0))).alias("_rel")))
     trips = (snap.trips.join(released, "trip_id", "left")

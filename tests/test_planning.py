@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox import jobs
 from farebox.operators import planning
+from farebox.sources.tables import Snapshot
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -48,6 +50,22 @@ def test_forecast_beats_counting_the_seats_sold_so_far(spark, sf01):
     assert error <= 0.8 * plain, (error, plain)
 
 
+def test_forecast_ignores_what_happens_later(spark, sf01):
+    snap, at = Snapshot.open(spark, sf01), jobs.FORECAST_TIME
+    unknown = F.col("purchase_date") >= F.lit(at)
+    cancelled = F.when(F.col("cancellation_date") < F.lit(at), F.col("cancellation_date"))
+    covered = snap.trips.filter(F.col("departure_date") >= F.lit(at)).select("trip_id", F.lit(True).alias("covered"))
+    tickets = snap.tickets.join(covered, "trip_id", "left").filter(F.col("covered").isNull() | ~unknown)
+    for name, value in (("status", F.lit("Refunded")), ("cancellation_date", cancelled)):
+        tickets = tickets.withColumn(name, F.when(F.col("covered"), value).otherwise(F.col(name)))
+
+    def forecasts(s):
+        return {r["trip_id"]: round(r["forecast"], 9) for r in planning.forecast_trip_sales(s, at).collect()}
+    assert forecasts(snap) == forecasts(snap.replace(tickets=tickets.drop("covered")))
+    nothing = forecasts(snap.replace(tickets=snap.tickets.limit(0)))
+    assert set(nothing.values()) == {0.0}
+
+
 def test_funnel_equals_pairing_every_search_with_every_purchase(spark):
     import random
     rng, day, start = random.Random(5), dt.date(2025, 10, 1), dt.datetime(2025, 9, 15)
