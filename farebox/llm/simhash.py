@@ -115,8 +115,10 @@ def linked(points: DataFrame, max_bits: int) -> DataFrame:
     up_to = F.col("a.choice")
     for step in (1, 2, 4):
         up_to = up_to.bitwiseOR(F.shiftright(up_to, step))
+    # A table is estimated by its files, which hold each fingerprint once and not
+    # in every cell. The hint keeps Spark from sending all cells to each task.
     return placed.alias("a").join(
-        placed.alias("b"), (F.col("a.choice") == F.col("b.choice")) & (F.col("a.place") == F.col("b.place"))
+        placed.alias("b").hint("merge"), (F.col("a.choice") == F.col("b.choice")) & (F.col("a.place") == F.col("b.place"))
         & (a < b) & (F.bit_count(moved) <= max_bits) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
         & (alike.bitwiseAND(up_to) == F.col("a.choice"))).select(a.alias("a"), b.alias("b"))
 
