@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farebox.llm import (
@@ -319,3 +320,10 @@ def test_odd_and_empty_tables_give_defined_results(spark, odd_rows):
         token_files.write_token_files(docs, folder, WORDS, end_id=2)
         assert token_files.read_token_files(spark, folder).count() == n
         assert licenses.find_licenses(docs).count() == 0
+
+
+def test_fingerprint_cells_are_not_broadcast(spark):
+    """A small file of fingerprints still has 70 cells for each of them."""
+    points = simhash.written(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")), "points")
+    plan = simhash.linked(points, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
