@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.session import new_work_dir
+from farebox.session import written
 
 # The characters that count as white space between words in every job here.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -33,17 +33,6 @@ def word_count(text: Column) -> Column:
         .otherwise(0).cast("long")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Lineage ends here, a lost executor repeats nothing before it, and later
-    joins shuffle the table anew, so adaptive execution can split hot keys.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def portions(batch: pa.RecordBatch, column: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about ``size`` bytes of text or entries of
     lists, so memory does not depend on how many long rows share a batch."""
