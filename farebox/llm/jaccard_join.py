@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
@@ -35,7 +35,9 @@ from farebox.llm.corpus import portions, text_of, written
 SLOT_BITS = 18     # rarity is judged by 2^18 counters, whatever the input
 PIVOTS = 8         # in the first cut of a region; twice as many in each later one
 SKETCH_BITS = 2048
-SMALL_REGION = 32  # texts compared with each other without pivots
+# Texts compared with each other without pivots. A pair costs two sketches and a
+# pivot a whole set for each text, so below some 400 texts pairs are cheaper.
+SMALL_REGION = 256
 CUT_REGION = 2048  # texts compared with each other where pivots have connected most
 
 
@@ -213,9 +215,11 @@ def undecided(regions: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
 def linked_groups(docs: DataFrame, nodes: DataFrame, words: int, percent: int, small: int, cut_small: int) -> DataFrame:
     """``node`` and ``component`` for every node with a link to another."""
-    placed = nodes.select("node", "size", F.posexplode("rarest").alias("before", "region"), F.col("node").alias("group"))
-    counts = placed.groupBy("region").agg(F.count("*").alias("members")).filter("members > 1")
-    regions = written(placed.join(counts, "region"), "regions")
+    # Counting in place moves the runs, most of which only one text has, once.
+    members = F.count("*").over(Window.partitionBy("region"))
+    regions = written(nodes.select("node", "size", F.posexplode("rarest").alias("before", "region"))
+                      .withColumn("members", members).filter("members > 1")
+                      .withColumn("group", F.col("node")), "regions")
     pairs = written(by_sketch(pairs_within(regions.filter(F.col("members") <= small), percent), nodes, percent), "run-pairs")
     large = regions.filter(F.col("members") > small)
     # Whole sets are built only for the texts that will be compared.

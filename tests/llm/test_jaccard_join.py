@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from farebox.llm import jaccard_join
 from farebox.llm.jaccard_join import jaccard_groups
 
 SCHEMA = "doc_id long, text string, digest string, node string, size string"
@@ -60,3 +62,20 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, small, cut_small):
 
 def test_no_documents(spark):
     assert jaccard_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_that_only_share_a_passage_are_told_apart_by_their_sketches(spark, monkeypatch):
+    def without_counters(docs, words):
+        return np.zeros(1 << jaccard_join.SLOT_BITS, dtype=np.int64)
+
+    def with_whole_sets(*args):
+        raise AssertionError("whole sets were read")
+
+    # All runs count as equally rare, so the passage brings all texts together.
+    monkeypatch.setattr(jaccard_join, "run_counters", without_counters)
+    monkeypatch.setattr(jaccard_join, "cut", with_whole_sets)
+    passage = " ".join(f"common{i}" for i in range(60))
+    rows = [(i, passage + "".join(f" own{i}n{j}" for j in range(60))) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard_groups(docs).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(i, i) for i in range(100)]
