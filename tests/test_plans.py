@@ -2,9 +2,12 @@
 columns they need, push their filters into the Parquet scan and never run
 a window over a whole fact table in one partition."""
 
+from threading import Barrier
+
 import pytest
 
 from farebox import jobs
+from farebox.session import together
 
 READ_ONLY_JOBS = [
     "search_all_routes", "search_trips", "trip_catalog", "next_departures", "seat_map",
@@ -45,3 +48,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "departure_date" in scan.split("PushedFilters")[1]
     read_schema = scan.split("ReadSchema:")[1]
     assert "created_at" not in read_schema and "arrival_time" not in read_schema
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    """Each step waits for the other one, so they end only when both run at once."""
+    meet = Barrier(2, timeout=60)
+
+    def step(rows):
+        meet.wait()
+        return spark.range(rows).count()
+
+    assert together(spark, lambda: step(3), lambda: step(5)) == [3, 5]
