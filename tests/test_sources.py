@@ -1,9 +1,10 @@
 import json
+from threading import Barrier
 
 import pytest
 
 from farebox import jobs
-from farebox.sources import publish
+from farebox.sources import publish, sinks
 from tests.compare import assert_same, duck
 from tests import serial_model
 
@@ -105,3 +106,12 @@ def test_partitioned_snapshot_reads_back_exactly(spark, odd):
         assert back.count() == original.count(), name
         assert back.exceptAll(original).count() == 0, name
         assert original.exceptAll(back).count() == 0, name
+
+
+def test_tables_of_a_snapshot_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    """Each write waits for the other one, so they end only when both run at once."""
+    meet = Barrier(2, timeout=60)
+    monkeypatch.setattr(sinks, "write_table", lambda df, path: meet.wait())
+    folder = str(tmp_path / "snapshot")
+    sinks.write_snapshot(spark, {}, folder, extra={"one": spark.range(1), "two": spark.range(2)})
+    assert sinks.is_published(spark, folder)
