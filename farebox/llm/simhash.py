@@ -135,8 +135,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     rows = written(fingerprints(docs, words), "fingerprints")
     points = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "points")
     groups = components(linked(points, max_bits))
-    named = points.join(groups, points["fingerprint"] == groups["node"], "left") \
+    # Every table here grows with the documents. The hints keep Spark from
+    # collecting one on the driver to broadcast it.
+    named = points.join(groups.hint("merge"), points["fingerprint"] == groups["node"], "left") \
         .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = written(named.join(firsts, "component").select("fingerprint", "component_id"), "groups")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = written(named.join(firsts.hint("merge"), "component").select("fingerprint", "component_id"), "groups")
+    return rows.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

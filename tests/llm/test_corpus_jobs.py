@@ -23,7 +23,7 @@ from farebox.llm import (
     token_counts, token_files)
 from farebox.llm.components import components
 from farebox.llm.token_counts import TokenCounter
-from farebox.session import new_work_dir
+from farebox.session import new_work_dir, written
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string"
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -327,3 +327,20 @@ def test_fingerprint_cells_are_not_broadcast(spark):
     points = simhash.written(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")), "points")
     plan = simhash.linked(points, 4)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_grouping_near_duplicates_broadcasts_no_table(spark, monkeypatch):
+    """Each table in it grows with the documents, however small its files are."""
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    for name in ("farebox.llm.simhash", "farebox.llm.components"):
+        monkeypatch.setattr(f"{name}.written", lambda df, *a: written(planned(df), *a))
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(base[:i] + ["changed"] + base[i + 1:]) for i in range(0, 300, 10)]
+    planned(simhash.near_duplicates(table(spark, texts)))
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 6
+    assert not any("Broadcast" in plan for plan in plans)
